@@ -8,12 +8,18 @@ Nothing is collected except the bounded list of current file copies.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from triplake.functions import periods
 from triplake.operators import breakdowns, cleaning, metrics, quality, reports, sketches
 from triplake.operators import zones as zone_ops
+from triplake.plans import incremental, jobs
+from triplake.plans import quality as quality_plan
 from triplake.schema import project_raw, project_trips
+from triplake.session import fresh_folder
+from triplake.sources import lake as lake_io
 from triplake.sources import landings as landing_ops
 from triplake.sources import tables
 from triplake.sources.current import current_rows
@@ -330,3 +336,122 @@ def pickup_calendar(spark: SparkSession, root: str) -> DataFrame:
     """Current trip rows with a pickup time and its calendar columns."""
     cal = cleaning.pickup_calendar_exprs()
     return _projected(spark, root).where("tpep_pickup_datetime IS NOT NULL").selectExpr("*", *cal)
+
+
+# --- jobs over a fresh lake ---------------------------------------------------
+#
+# Each job below runs against a new lake folder under the session's shared
+# checkpoint folder, so it starts empty and never touches an existing lake.
+
+
+def _new_lake(spark: SparkSession) -> str:
+    return fresh_folder(spark, "lake")
+
+
+def _all_months(spark: SparkSession, root: str) -> list[str]:
+    landed = tables.file_landings(spark, root).select("source_month").distinct()
+    return sorted(r["source_month"] for r in landed.collect() if r["source_month"])
+
+
+def job_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Land every valid requested month; one row per month with the landed copy."""
+    lake = _new_lake(spark)
+    months = jobs.resolve_months(tables.run_requests(spark, root))
+    return jobs.ingest(spark, tables.trip_records(spark, root), tables.file_landings(spark, root), lake, months)
+
+
+def land_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Land every month that has landings and read the bronze area back."""
+    lake = _new_lake(spark)
+    jobs.ingest(
+        spark, tables.trip_records(spark, root), tables.file_landings(spark, root), lake, _all_months(spark, root)
+    )
+    return lake_io.read_bronze(spark, lake)
+
+
+def job_refine_month(spark: SparkSession, root: str, month: str = "2023-03") -> DataFrame:
+    """Land one month, refine it into silver, and read that silver month back."""
+    periods.check_month(month)
+    lake = _new_lake(spark)
+    plans = jobs.ingest(spark, tables.trip_records(spark, root), tables.file_landings(spark, root), lake, [month])
+    if plans.where("status = 'landed'").count() == 0:
+        raise LookupError(f"month {month} has no current copy")
+    jobs.refine_month(spark, lake, month)
+    return lake_io.read_silver(spark, lake).where(f"source_month = '{month}'")
+
+
+def _built_lake(spark: SparkSession, root: str) -> str:
+    lake = _new_lake(spark)
+    months = _all_months(spark, root)
+    result = jobs.ingest(spark, tables.trip_records(spark, root), tables.file_landings(spark, root), lake, months)
+    landed = sorted(r["source_month"] for r in result.where("status = 'landed'").select("source_month").collect())
+    jobs.refine_months(spark, lake, landed)
+    return lake
+
+
+def job_aggregate_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Build silver for every month, rebuild gold and read it back in date order."""
+    lake = _built_lake(spark, root)
+    jobs.aggregate_gold(spark, lake)
+    return lake_io.read_gold(spark, lake).orderBy("pickup_date")
+
+
+def overwrite_month(spark: SparkSession, root: str) -> DataFrame:
+    """Replay every passing copy into silver in landing order; report final partitions."""
+    lake = _new_lake(spark)
+    trips = tables.trip_records(spark, root)
+    order = landing_ops.passing_copies(tables.file_landings(spark, root).coalesce(1)).select(
+        "source_month", "file_id", "apply_order", "is_current"
+    ).collect()
+    by_month: dict[str, list] = {}
+    for r in order:
+        by_month.setdefault(r["source_month"], []).append(r)
+
+    def replay(month: str) -> None:
+        for r in sorted(by_month[month], key=lambda x: x["apply_order"]):
+            rows = cleaning.refine(trips.where(f"file_id = {int(r['file_id'])}"), carry=())
+            lake_io.write_silver_month(rows, lake, month)
+
+    jobs.for_each_month(sorted(by_month), replay)
+    last = spark.createDataFrame(
+        [(r["source_month"], int(r["file_id"])) for r in order if r["is_current"]], "source_month string, file_id bigint"
+    )
+    counts = lake_io.read_silver(spark, lake).groupBy("source_month").count()
+    return last.join(counts, "source_month", "left").selectExpr(
+        "source_month", "file_id", "CAST(coalesce(`count`, 0) AS BIGINT) AS silver_rows"
+    )
+
+
+def publish_table(spark: SparkSession, root: str) -> DataFrame:
+    """Build gold for every month and publish it as a day-partitioned table."""
+    lake = _built_lake(spark, root)
+    jobs.aggregate_gold(spark, lake)
+    return lake_io.publish_table(spark, lake, _table_name())
+
+
+def _table_name() -> str:
+    return f"daily_metrics_{uuid.uuid4().hex[:10]}"
+
+
+def job_full_run(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest, refine, aggregate and publish the requested months into a fresh lake."""
+    return jobs.full_run(
+        spark,
+        tables.trip_records(spark, root),
+        tables.file_landings(spark, root),
+        tables.run_requests(spark, root),
+        _new_lake(spark),
+        _table_name(),
+    )
+
+
+def job_incremental_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Replay every passing copy into per-month partials and merge them into gold."""
+    return incremental.replay_copies(
+        spark, tables.trip_records(spark, root), tables.file_landings(spark, root), _new_lake(spark)
+    )
+
+
+def job_quality_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine rejected current rows with reasons; write rule counts and silver."""
+    return quality_plan.run_checks(spark, current(spark, root), _new_lake(spark))
