@@ -11,17 +11,36 @@ import datetime as dt
 
 from triplake.schema import DROPOFF, PICKUP
 
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-
 
 def whole_seconds(ts: str) -> str:
-    """Seconds since 1970 of the time cut to the whole second (a floor).
+    """Wall-clock seconds since 1970 of the time cut to the whole second (a floor).
 
-    ``unix_timestamp`` truncates toward zero, which is wrong for fractional
-    times before 1970; microsecond arithmetic with ``pmod`` floors exactly.
+    Built from the calendar fields of the ``timestamp_ntz`` value, which never
+    consult the session time zone. (``timestampdiff`` and ``unix_micros`` would
+    first convert to a zoned timestamp, and ``unix_timestamp`` truncates toward
+    zero before 1970.)
     """
-    micros = f"timestampdiff(MICROSECOND, {_EPOCH}, {ts})"
-    return f"(({micros} - pmod({micros}, 1000000)) div 1000000)"
+    return (
+        f"(CAST(datediff(to_date({ts}), DATE'1970-01-01') AS BIGINT) * 86400"
+        f" + hour({ts}) * 3600 + minute({ts}) * 60 + second({ts}))"
+    )
+
+
+def event_time(ts: str) -> str:
+    """A zoned timestamp whose UTC reading equals the wall clock, for watermarks
+    and event-time windows (which need ``timestamp``, not ``timestamp_ntz``)."""
+    return f"timestamp_seconds({whole_seconds(ts)})"
+
+
+def wall_clock(epoch_seconds: str) -> str:
+    """The ``timestamp_ntz`` whose wall-clock reading is the given UTC epoch second."""
+    days = f"floor({epoch_seconds} / 86400)"
+    secs = f"({epoch_seconds} - {days} * 86400)"
+    day = f"date_add(DATE'1970-01-01', CAST({days} AS INT))"
+    return (
+        f"make_timestamp_ntz(year({day}), month({day}), day({day}), "
+        f"CAST({secs} div 3600 AS INT), CAST(({secs} % 3600) div 60 AS INT), CAST({secs} % 60 AS INT))"
+    )
 
 
 def duration_minutes(pickup: str = PICKUP, dropoff: str = DROPOFF) -> str:
