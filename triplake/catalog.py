@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from triplake.functions import periods
-from triplake.operators import breakdowns, cleaning, metrics, quality, reports, sketches
+from triplake.operators import breakdowns, cleaning, graph, learning, metrics, quality, reports, sketches
 from triplake.operators import zones as zone_ops
 from triplake.plans import incremental, jobs
 from triplake.plans import quality as quality_plan
@@ -455,3 +455,22 @@ def job_incremental_gold(spark: SparkSession, root: str) -> DataFrame:
 def job_quality_checks(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine rejected current rows with reasons; write rule counts and silver."""
     return quality_plan.run_checks(spark, current(spark, root), _new_lake(spark))
+
+
+# --- graph and models ---------------------------------------------------------
+
+
+def zone_flow_rank(spark: SparkSession, root: str) -> DataFrame:
+    return graph.zone_flow_rank(silver(spark, root))
+
+
+def daily_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return learning.daily_demand_forecast(silver(spark, root))
+
+
+def tip_amount_model(spark: SparkSession, root: str) -> DataFrame:
+    return learning.tip_amount_model(silver(spark, root))
+
+
+def zone_demand_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return learning.zone_demand_clusters(silver(spark, root))
