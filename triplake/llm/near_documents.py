@@ -177,3 +177,17 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5) -> DataF
     return found.select("doc_id", "n_shingles", "node").join(groups, "node", "left").selectExpr(
         "doc_id", "n_shingles", "coalesce(component_id, doc_id) component_id", "doc_id <=> coalesce(component_id, doc_id) kept"
     )
+
+
+def distinct_documents(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
+    """The rows of ``docs`` without near copies: of each group the document of smallest doc_id stays.
+
+    All columns are kept. Documents without words stay. Of rows that repeat a doc_id
+    one stays; rows without a doc_id all stay unless they are linked to another document.
+    """
+    groups = near_duplicates(docs, percent, words).where("kept").groupBy("doc_id").agg(F.count("*").alias("n"))
+    groups = written(groups.selectExpr("struct(doc_id, n) own"), "kept")
+    rows = docs.selectExpr("struct(*) row").join(groups, F.expr("row.doc_id <=> own.doc_id"))
+    once = rows.where("own.n = 1 or row.doc_id is null").select("row.*")
+    several = rows.where("own.n > 1 and row.doc_id is not null").groupBy("row.doc_id").agg(F.expr("min_by(row, xxhash64(row.text)) row"))
+    return once.unionByName(several.select("row.*"))
