@@ -125,6 +125,16 @@ def _verify(words: int, percent: int):
     return run
 
 
+def _shingles(words: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last, data, offsets in text_blocks(batch.column("text")):
+                sets = [s.astype(np.int64) for s in shingle_sets(data, offsets, words)]
+                yield pa.RecordBatch.from_arrays([batch.column("node").slice(first, last - first), pa.array(sets, pa.list_(pa.int64()))], names=["node", "shingles"])
+
+    return run
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
     """Groups documents whose shingle sets are linked by a similarity of ``percent`` / 100.
 
@@ -137,8 +147,13 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5) -> DataF
 
     Documents with equal sets are one node from the start, so exact copies cost
     nothing later. In each band's bucket every node is compared with a few pivots
-    only. Where this leaves nodes of one bucket in several components, the pairs
-    across those components are compared as well, so no link between them is lost.
+    only. Where this leaves a bucket's nodes in several components, shingles that no
+    other such node has bound how similar a node can be to any other. Nodes that
+    cannot reach the threshold are settled; the rest meet the node with the fewest
+    shingles of its own, the likely original of a family of copies. Of what is then
+    left in different components, two nodes can only be linked if they share one of
+    their rarest shingles, as many as the threshold lets them differ in and one more;
+    those pairs are compared one by one, so no link between components is lost.
     """
     text = docs.selectExpr("cast(doc_id as long) doc_id", "text")
     found = written(text.mapInArrow(_sketch(words), _SKETCHED), "sketches")
@@ -157,18 +172,46 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5) -> DataF
             .join(sketch.toDF("a", "ra", "na"), "a").join(sketch.toDF("b", "rb", "nb"), "b")
         )
         pairs = written(pairs.mapInArrow(_estimate(percent / 100), "a long, b long"), "candidates")
-        ends = pairs.selectExpr("explode(array(a, b)) node").distinct().join(nodes.select("node", "doc_id"), "node")
-        texts = ends.join(text.withColumnRenamed("doc_id", "id"), F.expr("doc_id <=> id")).select("node", "text")
-        texts = written(texts, "texts")
-        return pairs.join(texts.toDF("a", "ta"), "a").join(texts.toDF("b", "tb"), "b").mapInArrow(_verify(words, percent), "a long, b long")
+        texts = written(texts_of(pairs.selectExpr("a node").union(pairs.selectExpr("b node")).distinct()), "texts")
+        return written(
+            pairs.join(texts.toDF("a", "ta"), "a").join(texts.toDF("b", "tb"), "b").mapInArrow(_verify(words, percent), "a long, b long"), "links"
+        )
 
-    links = written(linked(buckets.select("node", F.explode(F.array("low", "high", "any")).alias("b")).toDF("a", "b")), "links")
-    roots = connected_components(links)
-    placed = buckets.select("band", "node").join(roots, "node", "left").selectExpr("band", "node", "coalesce(root, node) root")
-    mixed = placed.groupBy("band").agg(F.expr("min(root) low"), F.expr("max(root) high")).where("low < high").select("band")
-    placed = written(placed.join(mixed, "band"), "unsettled")
-    across = placed.join(placed.toDF("band", "b", "other"), "band").where("root < other").selectExpr("node a", "b")
-    links = links.unionByName(linked(across))
+    def texts_of(some: DataFrame) -> DataFrame:
+        return some.join(nodes.select("node", "doc_id"), "node").join(text.withColumnRenamed("doc_id", "id"), F.expr("doc_id <=> id")).select("node", "text")
+
+    def shingles_of(some: DataFrame) -> DataFrame:
+        return texts_of(some.select("node").distinct()).mapInArrow(_shingles(words), "node long, shingles array<long>").selectExpr("node", "explode(shingles) shingle")
+
+    def unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
+        """Bucket members with their components, for buckets that have several."""
+        placed = members.join(roots, "node", "left").withColumn("root", F.expr("coalesce(root, node)"))
+        mixed = placed.groupBy("band").agg(F.expr("min(root) < max(root) several")).where("several").select("band")
+        return written(placed.join(mixed, "band"), "unsettled")
+
+    links = linked(buckets.select("node", F.explode(F.array("low", "high", "any")).alias("b")).toDF("a", "b"))
+    members = unsettled(buckets.select("band", "node"), connected_components(links))
+    private = (
+        shingles_of(members).groupBy("shingle").agg(F.expr("min(node) node"), F.expr("max(node) other"))
+        .where("node = other").groupBy("node").agg(F.count("*").alias("own"))
+    )
+    sizes = written(nodes.select("node", "n").join(members.select("node").distinct(), "node").join(private, "node", "left").selectExpr("node", "n", "n - coalesce(own, 0) common", "coalesce(own, 0) own"), "sizes")
+    members = members.join(sizes, "node")
+    least = members.groupBy("band").agg(F.min("n").alias("least"))
+    able = members.join(least, "band").where(f"100 * common >= {percent} * (n + greatest(least, common) - common)")
+    able = written(able.select("band", "node", "root", "own", "n", "least"), "able")
+    centre = able.groupBy("band").agg(F.expr("min_by(struct(node, root), struct(own, node)) centre"))
+    stars = able.join(centre, "band").where("root <> centre.root").selectExpr("node a", "centre.node b")
+    links = links.unionByName(linked(stars))
+    rest = unsettled(able.select("band", "node", "n", "least"), connected_components(links))
+    held = shingles_of(rest)
+    rare = held.join(held.groupBy("shingle").agg(F.count("*").alias("holders")), "shingle")
+    needed = f"ceil({percent} * (n + greatest(least, {percent} * n / 100)) / {100 + percent})"
+    ends = rest.groupBy("node", "root").agg(F.expr(f"max(n - {needed} + 1) reach"))
+    rare = rare.selectExpr("node", "shingle", "row_number() over (partition by node order by holders, shingle) place").join(ends, "node").where("place <= reach")
+    rare = written(rare.select("shingle", "node", "root"), "rare")
+    across = rare.join(rare.selectExpr("shingle", "node b", "root other"), "shingle")
+    links = links.unionByName(linked(across.where("root < other").selectExpr("node a", "b")))
     roots = connected_components(links)
 
     groups = nodes.select("node", "doc_id").join(roots, "node", "left").selectExpr("node", "doc_id", "coalesce(root, node) root")
