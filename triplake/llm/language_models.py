@@ -21,7 +21,8 @@ def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[list[np.ndarray], np.
     """For each order the slot of the n-gram that ends at each byte, cut at the text's start, and each byte's text."""
     hashes, end = RangeHash(data), np.arange(1, len(data) + 1)
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    slots = [(hashes.of(np.maximum(end - n, offsets[text]), end) % np.uint64(SLOTS)).astype(np.int64) for n in range(1, ORDER + 1)]
+    start = offsets[text]
+    slots = [(hashes.of(np.maximum(end - n, start), end) & np.uint64(SLOTS - 1)).astype(np.int64) for n in range(1, ORDER + 1)]
     return slots, text
 
 
@@ -33,39 +34,37 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             slots, text = _grams(data, offsets)
             base = model[first:last][text].astype(np.int64) * SLOTS
             for own in slots:
-                counts += np.bincount(base + own, minlength=4 * SLOTS)
+                np.add.at(counts, base + own, 1)
     used = np.flatnonzero(counts)
     for at in range(0, len(used), 100_000):
         part = used[at : at + 100_000]
         yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(counts[part])], names=["slot", "n"])
 
 
-def losses(slots: list[np.ndarray], counts: np.ndarray) -> np.ndarray:
-    """Each byte's negative log probability under one model's counts."""
-    chance, context = np.full(len(slots[0]), 1 / 256), float(max(1, counts[-1]))
+def losses(slots: list[np.ndarray], counts: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """Each byte's negative log probability, from counts by slot and the count of all bytes."""
+    chance, context = np.float32(1 / 256), np.maximum(total, 1).astype(np.float32)
     for own in slots:
         seen = counts[own]
-        chance = (seen + BACKOFF * chance) / (context + BACKOFF)
-        context = np.concatenate([[0.0], seen[:-1]])
+        chance = (seen + np.float32(BACKOFF) * chance) / (context + np.float32(BACKOFF))
+        context = np.empty_like(seen)
+        context[0], context[1:] = 0, seen[:-1]
     return -np.log(np.minimum(chance, 1))
 
 
 def _score(tables):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        models = tables.value
+        counts, totals = tables.value
         for batch in batches:
             fold = batch.column("fold").to_numpy()
             for first, last, data, offsets in text_blocks(batch.column("text")):
                 slots, text = _grams(data, offsets)
-                size = np.diff(offsets)
-                sums = np.zeros((2, last - first))
-                for other in (0, 1):
-                    own = fold[first:last][text] != other
-                    if own.any():
-                        part = [s[own] for s in slots]
-                        for kind in (0, 1):
-                            sums[kind] += np.bincount(text[own], losses(part, models[2 * other + kind]), last - first)
-                means = sums / np.maximum(size, 1)
+                other, size = (1 - fold[first:last].astype(np.int64))[text], np.diff(offsets)
+                slots = [own + 2 * SLOTS * other for own in slots] if len(text) else []
+                means = [
+                    np.bincount(text, losses(slots, counts[kind * SLOTS :], totals[kind::2][other]), last - first) / np.maximum(size, 1) if slots else np.zeros(last - first)
+                    for kind in (0, 1)
+                ]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(first, last - first), pa.array(size), *map(pa.array, (means[1], means[0], means[1] - means[0]))],
                     names=["doc_id", "n_tokens", "target_loss", "background_loss", "score"],
@@ -95,8 +94,6 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
     counts = texts.mapInArrow(_count, "slot long, n long").groupBy("slot").agg({"n": "sum"}).toArrow()
     tables = np.zeros(4 * SLOTS, np.float32)
     tables[counts.column(0).to_numpy()] = counts.column(1).to_numpy()
-    tables = tables.reshape(4, SLOTS)
-    total = tables.sum(1, keepdims=True) / ORDER
-    shared = spark.sparkContext.broadcast(np.hstack([tables, total]))
+    shared = spark.sparkContext.broadcast((tables, tables.reshape(4, SLOTS).sum(1) / ORDER))
     schema = "doc_id long, n_tokens long, target_loss double, background_loss double, score double"
     return docs.selectExpr("cast(doc_id as long) doc_id", "text", f"{half} fold").mapInArrow(_score(shared), schema)

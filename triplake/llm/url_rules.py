@@ -61,7 +61,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str | None, str, int, str, li
         [(i, *rule) for i, rule in enumerate(rules or default_rules())],
         "id int, rule string, verdict string, length int, pattern string, words array<string>",
     ).selectExpr("* except (words)", "explode(words) word")
-    held = words.join(filed.select("word").distinct(), "word", "left_semi").groupBy("word").count()
+    held = words.groupBy("word").count()
     rarest = filed.join(held, "word").groupBy("id").agg(F.expr("min_by(word, struct(count, word)) word"))
     index = written(filed.join(rarest, ["id", "word"]).drop("id"), "rules")
     fits = words.join(index, "word").where("concat(host, path) rlike pattern")
