@@ -14,16 +14,20 @@ from triplake.llm.hashing import LOWER, NOT_SPACE, WORD_BYTES, RangeHash, text_b
 #: Documents that the linear scorer is fitted on at most, and its weights.
 SAMPLE, ROWS = 8000, 1 << 16
 
-#: Each labeller votes 0 (poor) from its first limit up, 1 (good) below its second, else not at all.
+#: Each labeller votes 0 (poor) from its first limit up, 1 (good) up to its second, else not at
+#: all. Those of one fault say nothing of texts without it, so they never vote 1.
 LIMITS = {
-    "symbols": (0.15, 0.02),  # words with marks other than ordinary punctuation
-    "capitals": (0.3, 0.1),  # words in capitals only
-    "shouts": (0.1, 0.0),  # words ending in several exclamation marks
-    "repeats": (0.1, 0.02),  # words equal to the one before
-    "bars": (0.1, 0.0),  # words without a letter or digit
-    "commonest": (0.35, 0.15),  # share of the most frequent word
+    "symbols": (0.15, -1),  # words with marks other than ordinary punctuation
+    "capitals": (0.3, -1),  # words in capitals only
+    "shouts": (0.1, -1),  # words ending in several exclamation marks
+    "repeats": (0.1, -1),  # words equal to the one before
+    "bars": (0.1, -1),  # words without a letter or digit
+    "commonest": (0.35, 0.3),  # share of the most frequent word
 }
 
+#: How often votes 0 and votes 1 are thought right before any text is seen.
+TRUST = (0.95, 0.6)
+
 _KIND = np.zeros(256, np.uint8)
 _KIND[WORD_BYTES] = 1
 _KIND[[ord(c) for c in "#$%&*|<>{}[]\\^~=+_@"]] = 2
@@ -63,19 +67,19 @@ def votes(measured: np.ndarray) -> np.ndarray:
 def label_model(patterns: np.ndarray, counts: np.ndarray, steps: int = 100) -> np.ndarray:
     """The probability of good quality for each pattern of votes, by expectation-maximisation.
 
-    The labellers are taken to err independently given the true label. Their rates
-    start from more often right than wrong, which fixes which class is which.
+    Each labeller's votes of either kind have an accuracy, and labellers err
+    independently. Faults seldom overlap, so agreement alone would outvote whoever sees
+    one; each accuracy is therefore the mean of what the texts show and of TRUST.
     """
     digits = patterns[:, None] // 3 ** np.arange(len(LIMITS)) % 3
-    good = np.where((digits == 0).any(1), 0.2, 0.8)
+    right = np.tile(np.array(TRUST), (len(LIMITS), 1))
     for _ in range(steps):
-        chance = np.zeros((len(patterns), 2))
-        for label, weight in enumerate((counts * (1 - good), counts * good)):
-            chance[:, label] = np.log((weight.sum() + 1) / (counts.sum() + 2))
-            for k in range(len(LIMITS)):
-                rate = np.bincount(digits[:, k], weight, 3) + 0.5
-                chance[:, label] += np.log(rate / rate.sum())[digits[:, k]]
-        good = 1 / (1 + np.exp(np.clip(chance[:, 0] - chance[:, 1], -50, 50)))
+        odds = np.log(right / (1 - right))
+        good = 1 / (1 + np.exp((digits == 0) @ odds[:, 0] - (digits == 1) @ odds[:, 1]))
+        for vote, chance in enumerate((1 - good, good)):
+            cast = counts[:, None] * (digits == vote)
+            shown = (cast * chance[:, None]).sum(0) / np.maximum(cast.sum(0), 1)
+            right[:, vote] = np.clip(np.where(cast.sum(0) > 0, (shown + TRUST[vote]) / 2, TRUST[vote]), 0.01, 0.99)
     return good
 
 
