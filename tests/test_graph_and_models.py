@@ -1,6 +1,6 @@
 import numpy as np
 
-from conftest import data_dir
+from trip_tables import data_dir
 from triplake import catalog
 from triplake.operators import learning
 

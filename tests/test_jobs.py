@@ -2,7 +2,7 @@
 
 import math
 
-from conftest import data_dir
+from trip_tables import data_dir
 from triplake import catalog
 from pyspark.sql import functions as F
 

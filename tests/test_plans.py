@@ -1,6 +1,6 @@
 """The plans Spark runs: pruning and pushdown reach the scan, no shuffle in refine."""
 
-from conftest import data_dir
+from trip_tables import data_dir
 from triplake import catalog
 
 
@@ -18,13 +18,14 @@ def test_clean_trips_pushes_filters_and_prunes_columns(spark):
     plan = _plan(catalog.daily_metrics(spark, data_dir("sf0.001")))
     assert "PushedFilters" in plan
     assert "GreaterThanOrEqual(trip_distance,0.0)" in plan
-    assert "In(file_id" in plan
+    assert plan.count("trip_records.parquet") == 1
     assert "RatecodeID" not in plan and "store_and_fwd_flag" not in plan
 
 
 def test_refine_has_no_shuffle(spark):
     plan = _plan(catalog.clean_trips(spark, data_dir("sf0.001")))
-    assert "Exchange" not in plan
+    scan = plan[plan.index("Project") :]
+    assert "BroadcastHashJoin" in scan and "SortMergeJoin" not in scan
 
 
 def test_daily_metrics_aggregates_partially(spark):

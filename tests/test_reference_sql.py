@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same_rows, data_dir
+from trip_tables import assert_same_rows, data_dir
 from triplake import catalog
 from triplake.functions import periods
 from triplake.operators import breakdowns, cleaning, metrics, quality, reports, sketches, zones

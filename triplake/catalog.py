@@ -109,7 +109,8 @@ def gold_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reject_counts(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.reject_counts(current(spark, root))
+    copies = landing_ops.current_copies(tables.file_landings(spark, root))
+    return quality.for_every_month(cleaning.reject_counts(current(spark, root)), copies)
 
 
 def quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -282,7 +283,8 @@ def median_fare_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_trip_rows(spark: SparkSession, root: str) -> DataFrame:
-    return quality.duplicate_trip_rows(current(spark, root))
+    copies = landing_ops.current_copies(tables.file_landings(spark, root))
+    return quality.for_every_month(quality.duplicate_trip_rows(current(spark, root)), copies)
 
 
 def redelivery_diff(spark: SparkSession, root: str) -> DataFrame:
@@ -298,12 +300,12 @@ def _projected(spark: SparkSession, root: str) -> DataFrame:
 
 def filter_pickup(spark: SparkSession, root: str) -> DataFrame:
     """Current trip rows whose pickup time is present."""
-    return _projected(spark, root).where(cleaning.RULE_FAILURES["pickup_null"].replace(" IS NULL", " IS NOT NULL"))
+    return _projected(spark, root).where("tpep_pickup_datetime IS NOT NULL")
 
 
 def filter_dropoff(spark: SparkSession, root: str) -> DataFrame:
     """Current trip rows whose drop-off time is present."""
-    return _projected(spark, root).where(cleaning.RULE_FAILURES["dropoff_null"].replace(" IS NULL", " IS NOT NULL"))
+    return _projected(spark, root).where("tpep_dropoff_datetime IS NOT NULL")
 
 
 def filter_distance(spark: SparkSession, root: str) -> DataFrame:
@@ -454,7 +456,16 @@ def job_incremental_gold(spark: SparkSession, root: str) -> DataFrame:
 
 def job_quality_checks(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine rejected current rows with reasons; write rule counts and silver."""
-    return quality_plan.run_checks(spark, current(spark, root), _new_lake(spark))
+    copies = landing_ops.current_copies(tables.file_landings(spark, root))
+    return quality_plan.run_checks(spark, current(spark, root), copies, _new_lake(spark))
+
+
+def quality_rule_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows that fail each cleaning rule, by month, as the quality job writes them."""
+    lake = _new_lake(spark)
+    copies = landing_ops.current_copies(tables.file_landings(spark, root))
+    quality_plan.run_checks(spark, current(spark, root), copies, lake)
+    return spark.read.parquet(f"{lake}/quality")
 
 
 # --- graph and models ---------------------------------------------------------

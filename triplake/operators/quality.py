@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from triplake.functions.sql import aggregate
 from triplake.operators.cleaning import CURRENT_ROWS_SQL
 from triplake.schema import RAW_COLUMNS
-from triplake.sources.current import bounded_rows
 from triplake.sources.landings import passing_copies
 
 VALUE_COLUMNS = [c for c in RAW_COLUMNS if c != "file_id"]
@@ -34,6 +33,12 @@ def duplicate_trip_rows(rows: DataFrame) -> DataFrame:
     )
 
 
+def for_every_month(counts: DataFrame, copies: DataFrame) -> DataFrame:
+    """Counts per source_month with a row of zeros for months whose current copy has no rows."""
+    names = [c for c in counts.columns if c != "source_month"]
+    return copies.select("source_month").join(counts, "source_month", "left").na.fill(0, names)
+
+
 def last_two_copies(landings: DataFrame) -> DataFrame:
     """For months with two or more passing copies: the previous and the last applied."""
     ranked = passing_copies(landings.coalesce(1)).selectExpr(
@@ -52,21 +57,9 @@ def last_two_copies(landings: DataFrame) -> DataFrame:
 
 def redelivery_diff(trips: DataFrame, landings: DataFrame) -> DataFrame:
     """Rows kept, removed and added between the last two passing copies of a month."""
-    pairs = bounded_rows(last_two_copies(landings), 100_000)
-    if pairs is None:
-        raise ValueError("too many re-delivered months to list")
-    if not pairs:
-        return trips.sparkSession.createDataFrame(
-            [], "source_month string, old_file_id bigint, new_file_id bigint, kept_rows bigint, removed_rows bigint, added_rows bigint"
-        )
-    old_case = " ".join(f"WHEN {int(p['old_file_id'])} THEN '{p['source_month']}'" for p in pairs)
-    new_case = " ".join(f"WHEN {int(p['new_file_id'])} THEN '{p['source_month']}'" for p in pairs)
-    ids = ", ".join(str(int(p[c])) for p in pairs for c in ("old_file_id", "new_file_id"))
-    tagged = trips.where(f"file_id IN ({ids})").selectExpr(
-        f"coalesce(CASE file_id {old_case} END, CASE file_id {new_case} END) AS source_month",
-        f"CASE file_id {old_case} END IS NOT NULL AS is_old",
-        *VALUE_COLUMNS,
-    )
+    pairs = last_two_copies(landings)
+    sides = pairs.selectExpr("source_month", "explode(array(old_file_id, new_file_id)) AS file_id", "old_file_id")
+    tagged = trips.join(sides, "file_id").selectExpr("source_month", "file_id = old_file_id AS is_old", *VALUE_COLUMNS)
     counted = aggregate(
         tagged.groupBy("source_month", *VALUE_COLUMNS),
         "count_if(is_old) AS o",
@@ -78,11 +71,7 @@ def redelivery_diff(trips: DataFrame, landings: DataFrame) -> DataFrame:
         "CAST(sum(o - least(o, n)) AS BIGINT) AS removed_rows",
         "CAST(sum(n - least(o, n)) AS BIGINT) AS added_rows",
     )
-    ids_df = trips.sparkSession.createDataFrame(
-        [(p["source_month"], int(p["old_file_id"]), int(p["new_file_id"])) for p in pairs],
-        "source_month string, old_file_id bigint, new_file_id bigint",
-    )
-    return ids_df.join(diff, "source_month", "left").selectExpr(
+    return pairs.join(diff, "source_month", "left").selectExpr(
         "source_month",
         "old_file_id",
         "new_file_id",

@@ -196,7 +196,7 @@ def revenue_anomaly_days(
         .where(f"baseline_days >= {int(min_baseline)} AND base_sd > 0")
         .selectExpr("pickup_date", "total_revenue", "baseline_days", "(total_revenue - base_mean) / base_sd AS z")
     )
-    return scored.where(f"abs(z) > {float(threshold)}")
+    return scored.where(f"abs(z) > {float(threshold)} AND NOT isnan(z)")
 
 
 def day_gaps(silver: DataFrame, start: str = YEAR_START, end: str = YEAR_END) -> DataFrame:

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from triplake.functions.periods import check_month
 from triplake.operators import cleaning, metrics
-from triplake.plans.jobs import MAX_MONTHS, for_each_month
+from triplake.plans.jobs import for_each_month
 from triplake.sources import lake as lake_io
-from triplake.sources.current import bounded_rows, copy_rows
+from triplake.sources.current import copy_rows
 from triplake.sources.landings import passing_copies
 
 
@@ -47,11 +47,7 @@ def replay_copies(spark: SparkSession, trips: DataFrame, landings: DataFrame, la
     Copies of one month are applied in order; different months proceed
     concurrently since they touch different folders.
     """
-    order = bounded_rows(
-        passing_copies(landings.coalesce(1)).select("source_month", "file_id", "apply_order"), MAX_MONTHS
-    )
-    if order is None:
-        raise ValueError("too many landed copies to replay")
+    order = passing_copies(landings.coalesce(1)).select("source_month", "file_id", "apply_order").collect()
     by_month: dict[str, list[tuple[int, int]]] = {}
     for r in order:
         by_month.setdefault(r["source_month"], []).append((r["apply_order"], int(r["file_id"])))

@@ -20,10 +20,8 @@ from triplake.functions.periods import check_month, requested_months
 from triplake.operators import cleaning, metrics
 from triplake.schema import project_raw
 from triplake.sources import lake as lake_io
-from triplake.sources.current import bounded_rows
 from triplake.sources.landings import copy_status, passing_copies
 
-MAX_MONTHS = 10_000
 MONTH_WRITERS = 4
 
 
@@ -49,15 +47,15 @@ def plan_ingest(landings: DataFrame, months: list[str]) -> list[MonthPlan]:
     """Decide per month which copy lands: the last passing copy in landing order.
 
     Copies replace each other whole, so applying them in landed_at order ends
-    with the last passing one in bronze; only that one is written.
+    with the last passing one in bronze; only that one is written. At most one row
+    per asked month reaches the driver.
     """
     if not months:
         return []
     month_list = ", ".join(f"'{check_month(m)}'" for m in months)
     scoped = landings.where(f"source_month IN ({month_list})").coalesce(1)
-    copies = bounded_rows(scoped.select("source_month").distinct(), MAX_MONTHS) or []
-    seen = {r["source_month"] for r in copies}
-    last = bounded_rows(passing_copies(scoped).where("is_current").select("source_month", "file_id"), MAX_MONTHS) or []
+    seen = {r["source_month"] for r in scoped.select("source_month").distinct().collect()}
+    last = passing_copies(scoped).where("is_current").select("source_month", "file_id").collect()
     landed = {r["source_month"]: int(r["file_id"]) for r in last}
     plans = []
     for m in sorted(months):
@@ -70,10 +68,7 @@ def plan_ingest(landings: DataFrame, months: list[str]) -> list[MonthPlan]:
 
 def resolve_months(requests: DataFrame) -> list[str]:
     """The distinct valid months the run requests ask for (invalid ones are dropped)."""
-    rows = bounded_rows(requested_months(requests), MAX_MONTHS)
-    if rows is None:
-        raise ValueError(f"more than {MAX_MONTHS} requested months")
-    return sorted(r["source_month"] for r in rows)
+    return sorted(r["source_month"] for r in requested_months(requests).collect())
 
 
 def land_month(trips: DataFrame, lake: str, plan: MonthPlan) -> None:

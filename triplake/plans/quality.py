@@ -11,14 +11,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from triplake.operators import cleaning
+from triplake.operators import cleaning, quality
 from triplake.sources import lake as lake_io
 
 
-def run_checks(spark: SparkSession, current: DataFrame, lake: str) -> DataFrame:
+def run_checks(spark: SparkSession, current: DataFrame, copies: DataFrame, lake: str) -> DataFrame:
     """Write quarantine, per-month rule counts and silver; return the quarantine."""
     lake_io.write_folder(cleaning.quarantine(current), f"{lake}/quarantine")
-    lake_io.write_folder(cleaning.reject_counts(current), f"{lake}/quality")
+    counts = quality.for_every_month(cleaning.rule_counts(current), copies)
+    rules = ", ".join(f"'{r}', {r}" for r in cleaning.RULES)
+    lake_io.write_folder(
+        counts.selectExpr("source_month", f"stack({len(cleaning.RULES)}, {rules}) AS (rule, failed_rows)"), f"{lake}/quality"
+    )
     clean = cleaning.refine(current)
     clean.write.mode("overwrite").partitionBy("source_month").parquet(f"{lake}/silver")
     return spark.read.parquet(f"{lake}/quarantine")

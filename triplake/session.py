@@ -1,22 +1,26 @@
 """Session helpers: a local session for tests and tools, and the shared work folder.
 
-Jobs that must cut lineage or stage output write under the folder the cluster
-names in ``spark.checkpoint.dir``. The folder is read from the session; a
-private one is only created when the setting is absent (local runs and tests).
+Jobs that must cut lineage or stage output write under the folder that
+``spark.checkpoint.dir`` names. Driver and executors must all reach it, so it is
+read from the session and never made up.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "triplake") -> SparkSession:
-    """A local-mode session sized for tests and single-machine runs."""
-    return (
+def local_session(
+    cores: int | str = "*", shuffle_partitions: int = 8, app: str = "triplake", checkpoint_dir: str | None = None
+) -> SparkSession:
+    """A local-mode session sized for tests and single-machine runs.
+
+    Jobs need ``checkpoint_dir`` unless Spark's configuration names the folder already.
+    """
+    builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -24,18 +28,17 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", os.environ.get("TRIPLAKE_DRIVER_MEMORY", "8g"))
-        .getOrCreate()
     )
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
+    return builder.getOrCreate()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder; set to a private local folder only when unset."""
+    """The shared checkpoint folder that the session names."""
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
-        current = tempfile.mkdtemp(prefix="triplake-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", current)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(current)
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return current.rstrip("/")
 
 

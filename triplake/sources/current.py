@@ -1,43 +1,16 @@
 """Selecting the current rows of the trip table.
 
 ``trip_records`` holds the rows of every delivered copy; superseded and failed
-copies must not count. The current copies are one row per month with a passing
-copy, so their number is bounded by the calendar (twelve a year), not by trip
-volume. They are read once into a checked, bounded list, which then becomes
-
-* an ``IN`` filter on ``file_id`` that Spark pushes into the Parquet scan
-  (``PushedFilters: [In(file_id, ...)]``), so row groups of superseded copies
-  are skipped by their statistics instead of read and dropped; and
-* a ``CASE`` on ``file_id`` that tags each row with the month of its copy,
-  evaluated inside the scan's codegen stage with no join and no shuffle. Long
-  lists (many years of months) switch to a broadcast join of the listed copies,
-  whose size is the checked list itself.
-
-More than ``MAX_LISTED_COPIES`` current copies fails loudly rather than pull an
-unbounded table to the driver.
+copies must not count. The current copies are joined to the trips by ``file_id``.
+There is one per month, so Spark broadcasts them and the trips are not shuffled.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from triplake.functions.sql import literal
 from triplake.sources.landings import current_copies
 
-MAX_LISTED_COPIES = 100_000
-_MAX_CASE_TAGS = 256
-
-
-def bounded_rows(df: DataFrame, max_rows: int) -> list | None:
-    """Collect ``df`` if it has at most ``max_rows`` rows, else None.
-
-    Reads at most ``max_rows + 1`` rows, so an unexpectedly large input is
-    never pulled to the driver whole.
-    """
-    rows = df.limit(max_rows + 1).collect()
-    return rows if len(rows) <= max_rows else None
-
 
 def guarded_small(df: DataFrame, max_rows: int, what: str) -> DataFrame:
     """``df`` with an in-plan check that it has at most ``max_rows`` rows.
@@ -54,35 +27,11 @@ def guarded_small(df: DataFrame, max_rows: int, what: str) -> DataFrame:
     )
 
 
-def listed_copies(landings: DataFrame) -> list[tuple[int, str]]:
-    """(file_id, source_month) of every month's current copy, bounded and checked.
-
-    ``file_landings`` is calendar-sized, so it is coalesced to one partition:
-    the per-month window then needs no shuffle.
-    """
-    rows = bounded_rows(current_copies(landings.coalesce(1)), MAX_LISTED_COPIES)
-    if rows is None:
-        raise ValueError(f"more than {MAX_LISTED_COPIES} current file copies")
-    return sorted((int(r["file_id"]), r["source_month"]) for r in rows)
-
-
-def rows_of_copies(trips: DataFrame, copies: list[tuple[int, str]], tag_month: bool = True) -> DataFrame:
-    """Rows of the listed copies, optionally tagged with each copy's ``source_month``."""
-    ids = ", ".join(str(i) for i, _ in copies)
-    kept = trips.where(f"file_id IN ({ids})" if copies else "FALSE")
-    if not tag_month:
-        return kept
-    if len(copies) <= _MAX_CASE_TAGS:
-        whens = " ".join(f"WHEN {i} THEN {literal(m)}" for i, m in copies)
-        tag = f"CASE file_id {whens} END" if copies else "CAST(NULL AS STRING)"
-        return kept.selectExpr("*", f"{tag} AS source_month")
-    tags = trips.sparkSession.createDataFrame(copies, "file_id bigint, source_month string")
-    return kept.join(F.broadcast(tags), "file_id").select(*trips.columns, "source_month")
-
-
 def current_rows(trips: DataFrame, landings: DataFrame, tag_month: bool = True) -> DataFrame:
     """Rows of each month's current copy, optionally tagged with ``source_month``."""
-    return rows_of_copies(trips, listed_copies(landings), tag_month)
+    copies = current_copies(landings.coalesce(1))
+    rows = trips.join(copies, "file_id")
+    return rows.select(*trips.columns, *(["source_month"] if tag_month else []))
 
 
 def copy_rows(trips: DataFrame, file_id: int) -> DataFrame:

@@ -1,7 +1,7 @@
 """Daily metrics kept up to date as copies stream in.
 
 Each micro-batch is folded into exact partial state per (file_id, pickup_date)
-and written under ``state/batch_id=N`` with an overwrite, so replaying a batch
+and written under ``state/days/batch_id=N`` with an overwrite, so replaying a batch
 after a restart rewrites the same folder instead of counting it twice. Reading
 the metrics merges the state of each month's current copy only: a re-delivered
 month supersedes its earlier copy as soon as the newer copy's rows arrive.
@@ -14,15 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from triplake.operators import cleaning, metrics
-from triplake.sources.current import listed_copies
+from triplake.sources.landings import current_copies
 from triplake.streaming.sources import landed_trips
 
 
 def _fold_batch(state_dir: str):
     def fold(batch: DataFrame, batch_id: int) -> None:
+        batch.select("file_id").distinct().write.mode("overwrite").parquet(f"{state_dir}/copies/batch_id={int(batch_id)}")
         silver = cleaning.refine(batch, carry=("file_id",))
         partial = metrics.daily_partials(silver, keys=("file_id", "pickup_date"))
-        partial.write.mode("overwrite").parquet(f"{state_dir}/batch_id={int(batch_id)}")
+        partial.write.mode("overwrite").parquet(f"{state_dir}/days/batch_id={int(batch_id)}")
 
     return fold
 
@@ -40,8 +41,8 @@ def start(
 
 
 def current_metrics(spark: SparkSession, state_dir: str, landings: DataFrame) -> DataFrame:
-    """Daily metrics from the partial state of each month's current copy."""
-    copies = listed_copies(landings)
-    ids = ", ".join(str(i) for i, _ in copies) or "NULL"
-    state = spark.read.option("basePath", state_dir).parquet(state_dir).where(f"file_id IN ({ids})")
+    """Daily metrics from the partial state of each month's latest passing copy among those streamed so far."""
+    seen = spark.read.parquet(f"{state_dir}/copies").select("file_id").distinct()
+    copies = current_copies(landings.join(seen, "file_id", "left_semi"))
+    state = spark.read.parquet(f"{state_dir}/days").join(copies, "file_id", "left_semi")
     return metrics.merge_partials(state.drop("batch_id"))

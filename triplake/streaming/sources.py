@@ -21,11 +21,3 @@ def landed_trips(spark: SparkSession, landing_dir: str, files_per_batch: int = 1
         .parquet(landing_dir)
     )
 
-
-def tag_months(stream: DataFrame, landings: DataFrame) -> DataFrame:
-    """Add the month of each row's copy: a stream-static join against the fixed,
-    calendar-sized landing list, broadcast to every task."""
-    from pyspark.sql import functions as F
-
-    copies = landings.select("file_id", "source_month").coalesce(1)
-    return stream.join(F.broadcast(copies), "file_id")

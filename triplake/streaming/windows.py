@@ -1,9 +1,13 @@
-"""Trips per one-hour pickup window, counted as files stream in.
+"""Trips per one-hour pickup window, counted as silver files stream in.
 
 Event time is the pickup time on its wall clock (windows are whole clock
 hours whatever the session time zone). A two-hour watermark bounds the state: a window
 is emitted once the watermark passes its end, and rows arriving later than the
 watermark are dropped. Output mode is append, so each window is written once.
+
+A few pickups carry dates long after the month they were delivered for. One of them
+would move the watermark past all later months, so they do not enter the windows;
+``stray_pickups`` counts them.
 """
 
 from __future__ import annotations
@@ -12,17 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from triplake.operators import cleaning
 from triplake.functions.times import event_time, wall_clock
 from triplake.schema import PICKUP
-from triplake.streaming.sources import landed_trips
 
 WINDOW = "1 hour"
 LATENESS = "2 hours"
+IS_STRAY = "pickup_date > last_day(to_date(source_month, 'yyyy-MM'))"
 
 
 def hourly_windows(stream: DataFrame) -> DataFrame:
-    clean = cleaning.refine(stream, carry=()).selectExpr(f"{event_time(PICKUP)} AS event_time")
+    clean = stream.where(f"NOT {IS_STRAY}").selectExpr(f"{event_time(PICKUP)} AS event_time")
     counted = clean.withWatermark("event_time", LATENESS).groupBy(F.window("event_time", WINDOW)).count()
     return counted.selectExpr(
         f"{wall_clock('unix_seconds(window.start)')} AS window_start",
@@ -31,11 +34,17 @@ def hourly_windows(stream: DataFrame) -> DataFrame:
     )
 
 
+def stray_pickups(silver: DataFrame) -> DataFrame:
+    """How many trips of each month were left out of the windows for a pickup after the month's end."""
+    return silver.where(IS_STRAY).groupBy("source_month").count()
+
+
 def start(
-    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, available_now: bool = True
+    spark: SparkSession, silver_dir: str, out_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
+    """Counts the clean trips that the refining stream writes to ``silver_dir``."""
     writer = (
-        hourly_windows(landed_trips(spark, landing_dir))
+        hourly_windows(spark.readStream.schema(spark.read.parquet(silver_dir).schema).parquet(silver_dir))
         .writeStream.format("parquet")
         .option("path", out_dir)
         .option("checkpointLocation", checkpoint_dir)
