@@ -206,11 +206,15 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5) -> DataF
     rest = unsettled(able.select("band", "node", "n", "least"), connected_components(links))
     held = shingles_of(rest)
     rare = held.join(held.groupBy("shingle").agg(F.count("*").alias("holders")), "shingle")
+    rare = rare.selectExpr(
+        "node", "shingle", "row_number() over (partition by node order by holders, shingle) place", "count_if(holders = 1) over (partition by node) own"
+    )
     needed = f"ceil({percent} * (n + greatest(least, {percent} * n / 100)) / {100 + percent})"
-    ends = rest.groupBy("node", "root").agg(F.expr(f"max(n - {needed} + 1) reach"))
-    rare = rare.selectExpr("node", "shingle", "row_number() over (partition by node order by holders, shingle) place").join(ends, "node").where("place <= reach")
-    rare = written(rare.select("shingle", "node", "root"), "rare")
-    across = rare.join(rare.selectExpr("shingle", "node b", "root other"), "shingle")
+    ends = rest.groupBy("node", "root").agg(F.max("n").alias("n"), F.min("least").alias("least"), F.expr(f"max(n - {needed} + 1) reach"))
+    rare = rare.join(ends, "node").where("place <= reach").withColumn("common", F.expr("n - own")).where(f"100 * common >= {percent} * (n + greatest(least, common) - common)")
+    rare = written(rare.select("shingle", "node", "root", "n", "common"), "rare")
+    shared = "least(common, common_b)"
+    across = rare.join(rare.toDF("shingle", "b", "other", "n_b", "common_b"), "shingle").where(f"100 * {shared} >= {percent} * (n + n_b - {shared})")
     links = links.unionByName(linked(across.where("root < other").selectExpr("node a", "b")))
     roots = connected_components(links)
 

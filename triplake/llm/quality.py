@@ -69,7 +69,8 @@ def label_model(patterns: np.ndarray, counts: np.ndarray, steps: int = 100) -> n
 
     Each labeller's votes of either kind have an accuracy, and labellers err
     independently. Faults seldom overlap, so agreement alone would outvote whoever sees
-    one; each accuracy is therefore the mean of what the texts show and of TRUST.
+    one; each accuracy is therefore the mean of what the texts show and of TRUST, and
+    always better than chance.
     """
     digits = patterns[:, None] // 3 ** np.arange(len(LIMITS)) % 3
     right = np.tile(np.array(TRUST), (len(LIMITS), 1))
@@ -79,7 +80,7 @@ def label_model(patterns: np.ndarray, counts: np.ndarray, steps: int = 100) -> n
         for vote, chance in enumerate((1 - good, good)):
             cast = counts[:, None] * (digits == vote)
             shown = (cast * chance[:, None]).sum(0) / np.maximum(cast.sum(0), 1)
-            right[:, vote] = np.clip(np.where(cast.sum(0) > 0, (shown + TRUST[vote]) / 2, TRUST[vote]), 0.01, 0.99)
+            right[:, vote] = np.clip(np.where(cast.sum(0) > 0, (shown + TRUST[vote]) / 2, TRUST[vote]), 0.55, 0.99)
     return good
 
 
