@@ -121,14 +121,16 @@ def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first), pa.array(votes(measures(data, offsets)))], names=["doc_id", "votes"])
 
 
-def score_quality(docs: DataFrame, least: float = 0.5) -> DataFrame:
+def score_quality(docs: DataFrame, least: float = 0.3) -> DataFrame:
     """Scores each document without any labels: doc_id, votes, label (posterior), score, good.
 
     ``docs`` has doc_id and text; other columns are ignored. All whole documents vote,
     and the counts of vote patterns, 3 to the number of labellers at most, give the
     labellers' accuracies. The posteriors of the SAMPLE documents of smallest hash train
     a hashed linear scorer, which then scores every whole text from 0 (poor) to 1. A
-    null or blank text has no faults to vote on and scores as the scorer's offset.
+    null or blank text has no faults to vote on and scores as the scorer's offset. Texts
+    without a fault score a little over 0.5, those with one under 0.1; ``good`` says that
+    the score is ``least`` or more.
     """
     spark = docs.sparkSession
     docs = docs.selectExpr("cast(doc_id as long) doc_id", "text")
