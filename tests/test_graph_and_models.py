@@ -39,5 +39,6 @@ def test_tip_model_beats_the_mean_on_held_out_trips(spark):
 
 def test_forecast_beats_a_constant_on_the_last_four_weeks(spark):
     silver = catalog.silver(spark, data_dir("sf0.01"))
-    r = learning.forecast_holdout(silver).first()
-    assert r.days > 0 and r.mae < r.baseline_mae
+    rows = learning.forecast_holdout(silver).collect()
+    assert len({r.pickup_date for r in rows}) == len(rows) == 28
+    assert rows[0].model_mae < rows[0].baseline_mae

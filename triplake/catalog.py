@@ -475,6 +475,15 @@ def zone_flow_rank(spark: SparkSession, root: str) -> DataFrame:
     return graph.zone_flow_rank(silver(spark, root))
 
 
+def forecast_holdout(spark: SparkSession, root: str) -> DataFrame:
+    """How well the demand forecast meets the last 28 observed days of the landed months."""
+    copies = landing_ops.current_copies(tables.file_landings(spark, root))
+    months = copies.selectExpr("min(source_month) AS first", "max(source_month) AS last").selectExpr(
+        "concat(first, '-01') AS first", "cast(last_day(to_date(last, 'yyyy-MM')) AS string) AS last"
+    ).first()
+    return learning.forecast_holdout(silver(spark, root), start=months["first"], end=months["last"])
+
+
 def daily_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     return learning.daily_demand_forecast(silver(spark, root))
 

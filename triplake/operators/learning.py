@@ -66,21 +66,24 @@ def daily_demand_forecast(
 
 
 def forecast_holdout(silver: DataFrame, holdout_days: int = 28, start: str = YEAR_START, end: str = YEAR_END) -> DataFrame:
-    """Accuracy of the forecast on the last ``holdout_days`` observed days, against
-    a constant mean-of-training baseline."""
-    daily = aggregate(silver.where(pickup_between(start, end)).groupBy("pickup_date"), "count(1) AS trips")
+    """The forecast beside a constant one on the last ``holdout_days`` observed days.
+
+    Both learn from the earlier observed days between ``start`` and ``end``; the
+    constant is their mean. Each row also has the two mean absolute errors.
+    """
+    daily = aggregate(silver.where(pickup_between(start, end)).groupBy("pickup_date"), "count(1) AS trips").cache()
+    cut = aggregate(daily.orderBy("pickup_date", ascending=False).limit(int(holdout_days)), "min(pickup_date) AS cut").first()["cut"]
     feats = _daily_features(daily, start)
-    cut = aggregate(daily, f"date_sub(max(pickup_date), {int(holdout_days)}) AS cut").first()["cut"]
-    train = feats.where(f"pickup_date <= DATE'{cut}'")
-    test = feats.where(f"pickup_date > DATE'{cut}'")
-    model = _forecast_pipeline().fit(train)
+    train = feats.where(f"pickup_date < DATE'{cut}'")
     mean = aggregate(train, "avg(trips) AS m").first()["m"]
-    scored = model.transform(test)
-    return aggregate(
-        scored,
-        "count(1) AS days",
-        "avg(abs(prediction - trips)) AS mae",
-        f"avg(abs({mean} - trips)) AS baseline_mae",
+    scored = _forecast_pipeline().fit(train).transform(feats.where(f"pickup_date >= DATE'{cut}'"))
+    return scored.selectExpr(
+        "pickup_date",
+        "trips AS total_trips",
+        "prediction AS forecast_trips",
+        f"{float(mean)!r}D AS baseline_trips",
+        "avg(abs(prediction - trips)) OVER () AS model_mae",
+        f"avg(abs({float(mean)!r}D - trips)) OVER () AS baseline_mae",
     )
 
 
