@@ -1,5 +1,7 @@
 """The plans Spark runs: pruning and pushdown reach the scan, no shuffle in refine."""
 
+import pytest
+
 from trip_tables import data_dir
 from triplake import catalog
 
@@ -31,3 +33,15 @@ def test_refine_has_no_shuffle(spark):
 def test_daily_metrics_aggregates_partially(spark):
     plan = _plan(catalog.daily_metrics(spark, data_dir("sf0.001")))
     assert plan.count("HashAggregate") >= 2
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        catalog.revenue_trend_daily, catalog.revenue_trend_monthly, catalog.weekly_trend, catalog.rolling_7day_demand,
+        catalog.revenue_anomaly_days, catalog.hourly_demand_profile, catalog.promotion_hours, catalog.zone_month_growth,
+        catalog.median_fare_monthly,
+    ],
+)
+def test_reports_read_the_trips_once(spark, report):
+    assert _plan(report(spark, data_dir("sf0.001"))).count("trip_records.parquet") == 1

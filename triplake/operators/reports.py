@@ -4,11 +4,13 @@ These answer the questions the lake exists for: which days and hours have low
 demand, how revenue trends day to day and month to month, and which weekdays
 or weekday-hours are openings for promotions.
 
-Design for scale: reports aggregate trips first (partial aggregation, one row
-per date or cell per task), then work on calendar-sized tables. Comparisons
-with an earlier period are equi-joins on a shifted date, and trailing windows
-are built by fanning each day out to the days it contributes to, so no step
-sorts all dates into a single partition.
+Design for scale: reports read the trips once and aggregate them first (partial
+aggregation, one row per date or cell per task), then work on calendar-sized
+tables. Comparisons with an earlier period and trailing windows send each day to
+the days it contributes to, so no step sorts all dates into a single partition.
+
+Reports by day also take the daily metrics themselves, so that a dashboard can
+refresh them from gold without reading any trip.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from triplake.functions.duck import exact_sum_sql
 from triplake.functions.exact import exact_sum
-from triplake.functions.sql import aggregate
+from triplake.functions.sql import aggregate, beside_previous
 from triplake.functions.times import month_start, week_start, weekday
 from triplake.operators.cleaning import CLEAN_TRIPS_SQL
 from triplake.schema import PICKUP
@@ -40,19 +42,24 @@ def pickup_between(start: str | None, end: str | None) -> str:
     return " AND ".join(parts) if parts else "TRUE"
 
 
-def daily_trips_revenue(silver: DataFrame) -> DataFrame:
-    """Per pickup date: total_trips and exact total_revenue."""
+def daily_trips_revenue(trips: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Per pickup date between ``start`` and ``end``: total_trips and exact total_revenue.
+
+    ``trips`` are clean trips, or the daily metrics, which have both columns already.
+    """
+    if "total_trips" in trips.columns:
+        bounds = [f"pickup_date {op} DATE'{day}'" for op, day in ((">=", start), ("<=", end)) if day]
+        return trips.where(" AND ".join(bounds) or "TRUE").select("pickup_date", "total_trips", "total_revenue")
     return aggregate(
-        silver.groupBy("pickup_date"),
+        trips.where(pickup_between(start, end)).groupBy("pickup_date"),
         "count(1) AS total_trips",
         f"{exact_sum('total_amount')} AS total_revenue",
     )
 
 
-def low_demand_days(silver: DataFrame, k: int = 10, start: str | None = YEAR_START, end: str | None = YEAR_END) -> DataFrame:
+def low_demand_days(trips: DataFrame, k: int = 10, start: str | None = YEAR_START, end: str | None = YEAR_END) -> DataFrame:
     """The k dates with the fewest trips, earliest first on ties, ranked 1..k."""
-    daily = daily_trips_revenue(silver.where(pickup_between(start, end)))
-    top = daily.orderBy("total_trips", "pickup_date").limit(k)
+    top = daily_trips_revenue(trips, start, end).orderBy("total_trips", "pickup_date").limit(k)
     return top.selectExpr(
         "pickup_date",
         "total_trips",
@@ -61,38 +68,33 @@ def low_demand_days(silver: DataFrame, k: int = 10, start: str | None = YEAR_STA
     )
 
 
-def revenue_trend_daily(silver: DataFrame) -> DataFrame:
+def revenue_trend_daily(trips: DataFrame) -> DataFrame:
     """Each date's revenue and its change from the previous calendar day."""
-    daily = daily_trips_revenue(silver).select("pickup_date", "total_revenue")
-    prev = daily.selectExpr("date_add(pickup_date, 1) AS pickup_date", "total_revenue AS prev_revenue")
-    return daily.join(prev, "pickup_date", "left").selectExpr(
-        "pickup_date", "total_revenue", "round(total_revenue - prev_revenue, 2) AS revenue_change"
-    )
+    days = beside_previous(daily_trips_revenue(trips), "pickup_date", "date_add(pickup_date, 1)", ["total_revenue"])
+    return days.selectExpr("pickup_date", "total_revenue", "round(total_revenue - prev_total_revenue, 2) AS revenue_change")
 
 
-def revenue_trend_monthly(silver: DataFrame) -> DataFrame:
+def revenue_trend_monthly(trips: DataFrame) -> DataFrame:
     """Each month's trips and revenue (summed from the daily rows) and the change
     from the previous calendar month."""
-    daily = daily_trips_revenue(silver)
     monthly = aggregate(
-        daily.selectExpr(f"{month_start('pickup_date')} AS month_start", "total_trips", "total_revenue").groupBy(
-            "month_start"
-        ),
+        daily_trips_revenue(trips)
+        .selectExpr(f"{month_start('pickup_date')} AS month_start", "total_trips", "total_revenue")
+        .groupBy("month_start"),
         "CAST(sum(total_trips) AS BIGINT) AS total_trips",
         f"{exact_sum('total_revenue')} AS total_revenue",
     )
-    prev = monthly.selectExpr("add_months(month_start, 1) AS month_start", "total_revenue AS prev_revenue")
-    return monthly.join(prev, "month_start", "left").selectExpr(
-        "month_start", "total_trips", "total_revenue", "round(total_revenue - prev_revenue, 2) AS revenue_change"
+    return beside_previous(monthly, "month_start", "add_months(month_start, 1)", ["total_trips", "total_revenue"]).selectExpr(
+        "month_start", "total_trips", "total_revenue", "round(total_revenue - prev_total_revenue, 2) AS revenue_change"
     )
 
 
-def promotion_weekdays(silver: DataFrame, start: str | None = YEAR_START, end: str | None = YEAR_END) -> DataFrame:
+def promotion_weekdays(trips: DataFrame, start: str | None = YEAR_START, end: str | None = YEAR_END) -> DataFrame:
     """Mean trips per observed day for each weekday, flagged when below the mean
     over all observed days."""
-    daily = aggregate(silver.where(pickup_between(start, end)).groupBy("pickup_date"), "count(1) AS trips")
+    daily = daily_trips_revenue(trips, start, end)
     per_weekday = aggregate(
-        daily.selectExpr(f"{weekday('pickup_date')} AS weekday", "trips").groupBy("weekday"),
+        daily.selectExpr(f"{weekday('pickup_date')} AS weekday", "total_trips AS trips").groupBy("weekday"),
         "count(1) AS days",
         "sum(trips) AS trips",
     )
@@ -107,16 +109,14 @@ def promotion_weekdays(silver: DataFrame, start: str | None = YEAR_START, end: s
 
 def weekday_hour_cells(silver: DataFrame, start: str | None = YEAR_START, end: str | None = YEAR_END) -> DataFrame:
     """Per (weekday, pickup_hour) cell: trips, days of that weekday with any trip, mean."""
-    rows = silver.where(pickup_between(start, end))
-    cells = aggregate(
-        rows.selectExpr(f"{weekday('pickup_date')} AS weekday", "pickup_hour").groupBy("weekday", "pickup_hour"),
-        "count(1) AS trips",
-    )
-    days = aggregate(
-        rows.select("pickup_date").distinct().selectExpr(f"{weekday('pickup_date')} AS weekday").groupBy("weekday"),
-        "count(1) AS days",
+    hours = aggregate(silver.where(pickup_between(start, end)).groupBy("pickup_date", "pickup_hour"), "count(1) AS trips")
+    # Each date counts once for its weekday, in the first hour that has trips.
+    marked = hours.selectExpr(
+        f"{weekday('pickup_date')} AS weekday", "pickup_hour", "trips",
+        "CAST(pickup_hour = min(pickup_hour) OVER (PARTITION BY pickup_date) AS INT) AS day",
     )
-    return cells.join(days, "weekday").selectExpr(
+    cells = aggregate(marked.groupBy("weekday", "pickup_hour"), "CAST(sum(trips) AS BIGINT) AS trips", "sum(day) AS day")
+    return cells.selectExpr("*", "CAST(sum(day) OVER (PARTITION BY weekday) AS BIGINT) AS days").selectExpr(
         "CAST(weekday AS INT) AS weekday", "CAST(pickup_hour AS INT) AS pickup_hour", "trips", "days",
         "trips / days AS avg_trips",
     )
@@ -137,28 +137,29 @@ def promotion_hours(silver: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def rolling_7day_demand(silver: DataFrame) -> DataFrame:
+def rolling_7day_demand(trips: DataFrame) -> DataFrame:
     """Trips per date and over the trailing seven calendar days (missing days add 0).
 
-    Each date's count is fanned out to itself and the six following days, then
-    summed per target date: a distributed aggregate instead of one sorted
-    partition holding every date.
+    Each date's count is sent to itself and the six following days, then summed per
+    target date: a distributed aggregate instead of one sorted partition of all dates.
     """
-    daily = aggregate(silver.groupBy("pickup_date"), "count(1) AS trips")
-    fanned = daily.selectExpr("explode(sequence(pickup_date, date_add(pickup_date, 6))) AS pickup_date", "trips")
-    window = aggregate(fanned.groupBy("pickup_date"), "CAST(sum(trips) AS BIGINT) AS trips_7d")
-    return daily.join(window, "pickup_date").selectExpr("pickup_date", "trips", "trips_7d", "CAST(trips_7d AS DOUBLE) / 7 AS avg_trips_7d")
+    sent = daily_trips_revenue(trips).selectExpr("pickup_date", "total_trips", "explode(sequence(0, 6)) AS ahead")
+    window = aggregate(
+        sent.selectExpr("date_add(pickup_date, ahead) AS pickup_date", "total_trips", "ahead").groupBy("pickup_date"),
+        "max(CASE WHEN ahead = 0 THEN total_trips END) AS trips",
+        "CAST(sum(total_trips) AS BIGINT) AS trips_7d",
+    )
+    return window.where("trips IS NOT NULL").selectExpr("*", "CAST(trips_7d AS DOUBLE) / 7 AS avg_trips_7d")
 
 
-def weekly_trend(silver: DataFrame) -> DataFrame:
+def weekly_trend(trips: DataFrame) -> DataFrame:
     """Trips and revenue per week (Monday start) and the change from the week before."""
     weekly = aggregate(
-        silver.selectExpr(f"{week_start('pickup_date')} AS week_start", "total_amount").groupBy("week_start"),
+        trips.selectExpr(f"{week_start('pickup_date')} AS week_start", "total_amount").groupBy("week_start"),
         "count(1) AS trips",
         f"{exact_sum('total_amount')} AS revenue",
     )
-    prev = weekly.selectExpr("date_add(week_start, 7) AS week_start", "trips AS prev_trips", "revenue AS prev_revenue")
-    return weekly.join(prev, "week_start", "left").selectExpr(
+    return beside_previous(weekly, "week_start", "date_add(week_start, 7)", ["trips", "revenue"]).selectExpr(
         "week_start",
         "trips",
         "revenue",
@@ -168,7 +169,7 @@ def weekly_trend(silver: DataFrame) -> DataFrame:
 
 
 def revenue_anomaly_days(
-    silver: DataFrame,
+    trips: DataFrame,
     baseline_days: int = 28,
     min_baseline: int = 14,
     threshold: float = 3.0,
@@ -177,26 +178,26 @@ def revenue_anomaly_days(
 ) -> DataFrame:
     """Days whose revenue is more than ``threshold`` sample standard deviations away
     from the mean of the previous ``baseline_days`` calendar days."""
-    daily = daily_trips_revenue(silver).where("total_revenue IS NOT NULL")
-    fanned = daily.selectExpr(
-        f"explode(sequence(date_add(pickup_date, 1), date_add(pickup_date, {int(baseline_days)}))) AS pickup_date",
-        "total_revenue AS base",
+    daily = daily_trips_revenue(trips).where("total_revenue IS NOT NULL")
+    sent = daily.selectExpr("pickup_date", "total_revenue", f"explode(sequence(0, {int(baseline_days)})) AS ahead").selectExpr(
+        "date_add(pickup_date, ahead) AS pickup_date",
+        "CASE WHEN ahead = 0 THEN total_revenue END AS total_revenue",
+        "CASE WHEN ahead > 0 THEN total_revenue END AS base",
     )
-    baseline = aggregate(
-        fanned.groupBy("pickup_date"),
-        "count(1) AS baseline_days",
+    scored = aggregate(
+        sent.groupBy("pickup_date"),
+        "max(total_revenue) AS total_revenue",
+        "count(base) AS baseline_days",
         "avg(base) AS base_mean",
         "stddev_samp(base) AS base_sd",
     )
     lo = f"DATE'{start}'" if start else "DATE'0001-01-01'"
     hi = f"DATE'{end}'" if end else "DATE'9999-12-31'"
-    scored = (
-        daily.where(f"pickup_date BETWEEN {lo} AND {hi}")
-        .join(baseline, "pickup_date")
-        .where(f"baseline_days >= {int(min_baseline)} AND base_sd > 0")
+    return (
+        scored.where(f"pickup_date BETWEEN {lo} AND {hi} AND baseline_days >= {int(min_baseline)} AND base_sd > 0")
         .selectExpr("pickup_date", "total_revenue", "baseline_days", "(total_revenue - base_mean) / base_sd AS z")
+        .where(f"abs(z) > {float(threshold)} AND NOT isnan(z)")
     )
-    return scored.where(f"abs(z) > {float(threshold)} AND NOT isnan(z)")
 
 
 def day_gaps(silver: DataFrame, start: str = YEAR_START, end: str = YEAR_END) -> DataFrame:

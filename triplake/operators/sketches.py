@@ -60,22 +60,22 @@ def approx_top_pickup_zones(silver: DataFrame, min_share: float = HEAVY_SHARE) -
 
 def median_fare_monthly(silver: DataFrame) -> DataFrame:
     """Per pickup month: trips and the exact median fare (rank ceil(n/2) of non-NaN fares)."""
-    months = silver.selectExpr(f"{month_start('pickup_date')} AS month_start", "fare_amount")
-    trips = aggregate(months.groupBy("month_start"), "count(1) AS trips")
     hist = aggregate(
-        months.where("fare_amount IS NOT NULL AND NOT isnan(fare_amount)").groupBy("month_start", "fare_amount"),
-        "count(1) AS c",
+        silver.selectExpr(f"{month_start('pickup_date')} AS month_start", "fare_amount").groupBy("month_start", "fare_amount"),
+        "count(1) AS trips",
+        "count_if(fare_amount IS NOT NULL AND NOT isnan(fare_amount)) AS c",
     )
+    # Nulls sort first and NaN last, and neither adds to the running count.
     ranked = hist.selectExpr(
-        "month_start",
-        "fare_amount",
+        "*",
         "sum(c) OVER (PARTITION BY month_start ORDER BY fare_amount ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS upto",
         "sum(c) OVER (PARTITION BY month_start) AS n",
     )
-    median = aggregate(
-        ranked.where("upto >= ceil(n / 2.0)").groupBy("month_start"), "min(fare_amount) AS median_fare"
+    return aggregate(
+        ranked.groupBy("month_start"),
+        "CAST(sum(trips) AS BIGINT) AS trips",
+        "min(CASE WHEN c > 0 AND upto >= ceil(n / 2.0) THEN fare_amount END) AS median_fare",
     )
-    return trips.join(median, "month_start", "left").select("month_start", "trips", "median_fare")
 
 
 # Reference SQL (DuckDB): the exact median fare per pickup month.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from triplake.functions.duck import exact_mean_sql, exact_sum_sql
 from triplake.functions.exact import exact_mean, exact_sum
-from triplake.functions.sql import aggregate
+from triplake.functions.sql import aggregate, beside_previous
 from triplake.functions.times import month_start
 from triplake.operators.cleaning import CLEAN_TRIPS_SQL, CURRENT_ROWS_SQL
 from triplake.operators.reports import YEAR_END, YEAR_START, pickup_between
@@ -167,18 +167,12 @@ def zone_month_growth(silver: DataFrame) -> DataFrame:
         .groupBy("month_start", "PULocationID"),
         "count(1) AS trips",
     )
-    prev = monthly.selectExpr("add_months(month_start, 1) AS prev_month", "PULocationID AS prev_zone", "trips AS prev")
-    joined = monthly.join(
-        prev,
-        (monthly["month_start"] == prev["prev_month"]) & monthly["PULocationID"].eqNullSafe(prev["prev_zone"]),
-        "left",
-    )
-    return joined.selectExpr(
+    return beside_previous(monthly, "month_start", "add_months(month_start, 1)", ["trips"], by=["PULocationID"]).selectExpr(
         "month_start",
         "PULocationID",
         "trips",
-        "coalesce(prev, 0) AS prev_trips",
-        "CASE WHEN coalesce(prev, 0) = 0 THEN NULL ELSE (trips - prev) / prev END AS growth",
+        "coalesce(prev_trips, 0) AS prev_trips",
+        "(trips - prev_trips) / prev_trips AS growth",
     )
 
 
