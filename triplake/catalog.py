@@ -22,7 +22,7 @@ from triplake.session import fresh_folder
 from triplake.sources import lake as lake_io
 from triplake.sources import landings as landing_ops
 from triplake.sources import tables
-from triplake.sources.current import current_rows
+from triplake.sources.current import current_rows, staged_copies
 
 
 # --- building blocks -------------------------------------------------------
@@ -401,10 +401,9 @@ def job_aggregate_gold(spark: SparkSession, root: str) -> DataFrame:
 def overwrite_month(spark: SparkSession, root: str) -> DataFrame:
     """Replay every passing copy into silver in landing order; report final partitions."""
     lake = _new_lake(spark)
-    trips = tables.trip_records(spark, root)
-    order = landing_ops.passing_copies(tables.file_landings(spark, root).coalesce(1)).select(
-        "source_month", "file_id", "apply_order", "is_current"
-    ).collect()
+    copies = landing_ops.passing_copies(tables.file_landings(spark, root).coalesce(1))
+    trips = staged_copies(tables.trip_records(spark, root), copies)
+    order = copies.select("source_month", "file_id", "apply_order", "is_current").collect()
     by_month: dict[str, list] = {}
     for r in order:
         by_month.setdefault(r["source_month"], []).append(r)

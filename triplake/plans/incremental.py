@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from triplake.functions.periods import check_month
 from triplake.operators import cleaning, metrics
 from triplake.plans.jobs import for_each_month
+from triplake.session import fresh_folder
 from triplake.sources import lake as lake_io
-from triplake.sources.current import copy_rows
 from triplake.sources.landings import passing_copies
 
 
@@ -24,11 +24,22 @@ def partials_path(lake: str, month: str) -> str:
     return f"{lake}/partials/source_month={check_month(month)}"
 
 
-def update_month(trips_of_copy: DataFrame, lake: str, month: str) -> None:
+def copy_partials(trips: DataFrame, copies: DataFrame) -> DataFrame:
+    """Partial state per (file_id, pickup_date) of the given copies, from one read of the trips.
+
+    Stored by file_id in the shared work folder, so that taking one copy's state reads only its folder.
+    """
+    spark = trips.sparkSession
+    rows = trips.join(copies.select("file_id"), "file_id", "left_semi")
+    state = metrics.daily_partials(cleaning.refine(rows, carry=("file_id",)), keys=("file_id", "pickup_date"))
+    folder = fresh_folder(spark, "partials")
+    state.write.partitionBy("file_id").parquet(folder)
+    return spark.read.schema(state.schema).parquet(folder)
+
+
+def update_month(state: DataFrame, file_id: int, lake: str, month: str) -> None:
     """Replace one month's partial state with that of a newly landed copy."""
-    silver = cleaning.refine(trips_of_copy, carry=())
-    state = metrics.daily_partials(silver, keys=("pickup_date",))
-    lake_io.write_folder(state, partials_path(lake, month))
+    lake_io.write_folder(state.where(f"file_id = {int(file_id)}").drop("file_id"), partials_path(lake, month))
 
 
 def read_partials(spark: SparkSession, lake: str) -> DataFrame:
@@ -47,14 +58,16 @@ def replay_copies(spark: SparkSession, trips: DataFrame, landings: DataFrame, la
     Copies of one month are applied in order; different months proceed
     concurrently since they touch different folders.
     """
-    order = passing_copies(landings.coalesce(1)).select("source_month", "file_id", "apply_order").collect()
+    copies = passing_copies(landings.coalesce(1))
+    state = copy_partials(trips, copies)
+    order = copies.select("source_month", "file_id", "apply_order").collect()
     by_month: dict[str, list[tuple[int, int]]] = {}
     for r in order:
         by_month.setdefault(r["source_month"], []).append((r["apply_order"], int(r["file_id"])))
 
     def apply_month(month: str) -> None:
         for _, file_id in sorted(by_month[month]):
-            update_month(copy_rows(trips, file_id), lake, month)
+            update_month(state, file_id, lake, month)
 
     for_each_month(sorted(by_month), apply_month)
     return merged_gold(spark, lake)

@@ -18,9 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from triplake.functions.periods import check_month, requested_months
 from triplake.operators import cleaning, metrics
-from triplake.schema import project_raw
+from triplake.schema import project_delivered, project_raw
 from triplake.sources import lake as lake_io
-from triplake.sources.landings import copy_status, passing_copies
+from triplake.sources.current import staged_copies
+from triplake.sources.file_audit import inspect_files
+from triplake.sources.landings import STATUS_OK, copy_status, passing_copies
 
 MONTH_WRITERS = 4
 
@@ -89,10 +91,13 @@ def ingest(
     Columns: source_month, file_id, landed_rows, status.
     """
     plans = plan_ingest(landings, months)
-    for_each_month([p for p in plans if p.status == "landed"], lambda p: land_month(trips, lake, p))
     summary = spark.createDataFrame(
         [(p.source_month, p.file_id, p.status) for p in plans], "source_month string, file_id bigint, status string"
     )
+    to_land = [p for p in plans if p.status == "landed"]
+    if to_land:
+        rows = staged_copies(project_raw(trips), summary.where("status = 'landed'"))
+        for_each_month(to_land, lambda p: land_month(rows, lake, p))
     counts = lake_io.read_bronze(spark, lake).groupBy("source_month").count()
     landed = [p.source_month for p in plans if p.status == "landed"]
     counts = counts.where("source_month IN ({})".format(", ".join(f"'{m}'" for m in landed) or "NULL"))
@@ -101,6 +106,25 @@ def ingest(
     )
 
 
+def land_files(spark: SparkSession, files: DataFrame, lake: str) -> DataFrame:
+    """Audit monthly trip files and land those that pass, each as its month's bronze copy.
+
+    ``files`` has one row per file: source_month and path (any address that Spark reads).
+    Files hold the nineteen delivered columns, in any order and letter case and with any
+    numeric types. Every file is audited, and the columns of those that pass are checked,
+    before any month is written. Returns source_month, path, size_bytes and status; only
+    files of status 'ok' have landed. Two files for one month are refused.
+    """
+    audited = inspect_files(files.select("source_month", "path"))
+    good = {}
+    for r in audited.where(f"status = '{STATUS_OK}'").collect():
+        if check_month(r["source_month"]) in good:
+            raise ValueError(f"several files for {r['source_month']}")
+        good[r["source_month"]] = project_delivered(spark.read.parquet(r["path"]))
+    for_each_month(sorted(good), lambda month: lake_io.write_bronze_month(good[month], lake, month))
+    return audited.select("source_month", "path", "size_bytes", "status")
+
+
 def audit(landings: DataFrame, months: list[str]) -> DataFrame:
     """Audit status of each landed copy of the given months."""
     month_list = ", ".join(f"'{check_month(m)}'" for m in months) or "NULL"

@@ -36,6 +36,9 @@ RAW_FIELDS: list[tuple[str, T.DataType]] = [
 ]
 RAW_COLUMNS = [name for name, _ in RAW_FIELDS]
 
+# A file as published has all of these but the number of its copy, which the landing area adds.
+DELIVERED_FIELDS = [(name, dtype) for name, dtype in RAW_FIELDS if name != "file_id"]
+
 # The eleven trip columns silver keeps, in silver order, with canonical types.
 TRIP_FIELDS: list[tuple[str, T.DataType]] = [
     ("VendorID", T.LongType()),
@@ -111,6 +114,17 @@ def project_trips(df: DataFrame, extra: list[str] | tuple[str, ...] = ()) -> Dat
     return df.select(*[_typed(n, t) for n, t in TRIP_FIELDS], *extra)
 
 
+def project_delivered(df: DataFrame) -> DataFrame:
+    """The columns of a published monthly file in stored order with canonical names and types.
+
+    Published files differ in the letter case of names and in numeric types.
+    """
+    stored = {c.lower(): c for c in df.columns}
+    renamed = df.select(*[F.col(f"`{stored[n.lower()]}`").alias(n) for n, _ in DELIVERED_FIELDS if n.lower() in stored])
+    require_columns(renamed, [n for n, _ in DELIVERED_FIELDS])
+    return renamed.select(*[_typed(n, t) for n, t in DELIVERED_FIELDS])
+
+
 def project_raw(df: DataFrame, extra: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Keep the twenty stored columns in stored order with canonical types."""
     require_columns(df, RAW_COLUMNS)

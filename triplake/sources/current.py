@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from triplake.session import fresh_folder
 from triplake.sources.landings import current_copies
 
 
@@ -34,9 +35,17 @@ def current_rows(trips: DataFrame, landings: DataFrame, tag_month: bool = True)
     return rows.select(*trips.columns, *(["source_month"] if tag_month else []))
 
 
-def copy_rows(trips: DataFrame, file_id: int) -> DataFrame:
-    """All rows of one copy."""
-    return trips.where(f"file_id = {int(file_id)}")
+def staged_copies(trips: DataFrame, copies: DataFrame) -> DataFrame:
+    """The rows of ``copies`` (file_id), stored by file_id in the shared work folder.
+
+    Jobs that write each month on its own read the trip table once, here, and then
+    only the folder of the copy they need (``where("file_id = ...")`` prunes the rest).
+    """
+    spark = trips.sparkSession
+    folder = fresh_folder(spark, "copies")
+    rows = trips.join(copies.select("file_id"), "file_id", "left_semi").select(trips.columns)
+    rows.write.partitionBy("file_id").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder).select(trips.columns)
 
 
 # Reference SQL (DuckDB) for the current rows, used to test the selection above.

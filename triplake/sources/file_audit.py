@@ -1,56 +1,45 @@
 """Audit of real files in a landing folder: exists, non-empty, ends in PAR1.
 
-The manifest of paths is a DataFrame, so the checks run on executors, next to
-the storage, a batch of paths per task (``mapInArrow``): each file is
-stat-ed and only its last four bytes are read, never the whole file. Status is
-'ok', 'missing', 'empty', 'truncated' (1 to 3 bytes) or 'bad_magic'. As with
-the landing metadata, the trailer check is shallow: a file that ends in PAR1
-but is not Parquet passes here and fails when its schema is bound.
+Files are looked up through Hadoop's file systems, so every address and every
+credential that Spark can read with works here too. Only a file's size and its last
+four bytes are read. Status is 'ok', 'missing', 'empty', 'truncated' (1 to 3 bytes)
+or 'bad_magic'. The check is shallow: a file that ends in PAR1 but is not Parquet
+passes here and fails when its schema is bound.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from triplake.sources.landings import copy_status
 
-_OUT = "path string, size_bytes bigint, trailer binary"
-
-
-def _probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    from pyarrow import fs as pafs
-
-    for batch in batches:
-        paths = batch.column("path").to_pylist()
-        sizes, tails = [], []
-        for p in paths:
-            filesystem, inner = pafs.FileSystem.from_uri(p) if "://" in p else (pafs.LocalFileSystem(), p)
-            info = filesystem.get_file_info(inner)
-            if info.type != pafs.FileType.File:
-                sizes.append(None)
-                tails.append(None)
-                continue
-            size = info.size
-            tail = None
-            if size > 0:
-                with filesystem.open_input_file(inner) as f:
-                    f.seek(max(0, size - 4))
-                    tail = f.read(4)
-            sizes.append(size)
-            tails.append(tail)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(paths, pa.string()), pa.array(sizes, pa.int64()), pa.array(tails, pa.binary())],
-            names=["path", "size_bytes", "trailer"],
-        )
+PROBES = 16
+
+
+def _probe(spark: SparkSession, path: str) -> tuple[str, int | None, bytes | None]:
+    jvm = spark.sparkContext._jvm
+    found = jvm.org.apache.hadoop.fs.Path(path)
+    fs = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(found) or not fs.getFileStatus(found).isFile():
+        return path, None, None
+    size = fs.getFileStatus(found).getLen()
+    stream = fs.open(found)
+    try:
+        stream.seek(max(0, size - 4))
+        return path, size, bytes(stream.read() for _ in range(min(4, size))) or None
+    finally:
+        stream.close()
 
 
 def inspect_files(manifest: DataFrame) -> DataFrame:
-    """``manifest`` has a ``path`` column (plus any others, kept); adds size,
-    trailer and status per file."""
-    probed = manifest.select("path").distinct().mapInArrow(_probe, _OUT)
-    return manifest.join(probed, "path", "left").selectExpr(
+    """``manifest`` lists files by ``path``, one a month (other columns are kept); adds
+    size_bytes, trailer and status. A null path is 'missing'."""
+    spark = manifest.sparkSession
+    paths = [r["path"] for r in manifest.select("path").distinct().collect() if r["path"]]
+    with ThreadPoolExecutor(PROBES) as pool:
+        probed = list(pool.map(lambda path: _probe(spark, path), paths))
+    return manifest.join(spark.createDataFrame(probed, "path string, size_bytes bigint, trailer binary"), "path", "left").selectExpr(
         "*", f"CASE WHEN size_bytes IS NULL THEN 'missing' ELSE {copy_status()} END AS status"
     )
