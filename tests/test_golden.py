@@ -90,3 +90,13 @@ def test_partials_merge_to_full_rebuild(spark):
     silver = cleaning.refine(raw(spark))
     merged = metrics.merge_partials(metrics.daily_partials(silver)).collect()
     assert {r.pickup_date: tuple(r)[1:] for r in merged} == EXPECTED
+
+
+def test_large_amounts_stay_exact(spark):
+    day = [(T(2023, 3, 1, 8, 0), T(2023, 3, 1, 8, 10), 1.0, fare, fare, "2023-03") for fare in (4e12, 0.01, 0.02, 0.02)]
+    huge = [(T(2023, 3, 2, 8, 0), T(2023, 3, 2, 8, 10), 1.0, fare, fare, "2023-03") for fare in (1e300, 1.0)]
+    got = {r.pickup_date: r for r in metrics.daily_metrics(cleaning.refine(raw(spark, day + huge))).collect()}
+    first, second = got[dt.date(2023, 3, 1)], got[dt.date(2023, 3, 2)]
+    # The mean is 1e12 and 1.25 cents.
+    assert (first.total_revenue, first.avg_fare_amount) == (4000000000000.05, 1000000000000.01)
+    assert (second.total_revenue, second.avg_fare_amount) == (1e300, 5e299)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from triplake.functions.duck import exact_mean_sql, exact_sum_sql, isnan_sql
-from triplake.functions.exact import double_sum, exact_mean, exact_sum, inexact_count, partial_sum
+from triplake.functions.exact import exact_mean, exact_sum, loose_sum, partial_sum, ratio
 from triplake.functions.sql import aggregate
 from triplake.functions.times import month_label, month_start
 from triplake.operators.cleaning import CLEAN_TRIPS_SQL
@@ -102,17 +102,15 @@ def avg_speed_by_hour(silver: DataFrame) -> DataFrame:
     sums = aggregate(
         silver.where("NOT isnan(trip_distance)").groupBy("pickup_hour"),
         "count(1) AS trips",
-        f"CAST({partial_sum('trip_distance')} AS DECIMAL(24,6)) AS dist",
+        f"{partial_sum('trip_distance')} AS dist",
         f"CAST({partial_sum('trip_duration_min')} AS DECIMAL(24,6)) AS mins",
-        f"{inexact_count('trip_distance')} AS bad",
-        f"{double_sum('trip_distance')} AS dist_dbl",
-        f"{double_sum('trip_duration_min')} AS mins_dbl",
+        f"{loose_sum('trip_distance')} AS loose",
     )
     return sums.selectExpr(
         "pickup_hour",
         "trips",
-        "CASE WHEN bad > 0 THEN round(dist_dbl * 60 / mins_dbl, 2) "
-        "ELSE CAST(round(try_divide(dist * 60, mins), 2) AS DOUBLE) END AS avg_mph",
+        f"CASE WHEN loose IS NULL THEN CAST({ratio('dist * 60', 'mins')} AS DOUBLE) "
+        "ELSE (loose + coalesce(CAST(dist AS DOUBLE), 0D)) * 60 / CAST(mins AS DOUBLE) END AS avg_mph",
     )
 
 

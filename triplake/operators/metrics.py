@@ -15,15 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from triplake.functions.duck import exact_mean_sql, exact_sum_sql
-from triplake.functions.exact import (
-    double_sum,
-    exact_mean,
-    exact_sum,
-    finish_mean,
-    finish_sum,
-    inexact_count,
-    partial_sum,
-)
+from triplake.functions.exact import exact_mean, exact_sum, finish_mean, finish_sum, loose_sum, partial_sum
 from triplake.functions.sql import aggregate
 from triplake.operators.cleaning import CLEAN_TRIPS_SQL, IS_CLEAN
 from triplake.schema import GOLD_COLUMNS, PICKUP
@@ -76,15 +68,14 @@ def hourly_metrics(silver: DataFrame) -> DataFrame:
 
 
 def daily_partials(silver: DataFrame, keys: tuple[str, ...] = ("source_month", "pickup_date")) -> DataFrame:
-    """Mergeable state per key: trips, and per measure an exact decimal sum, a
-    double sum, the non-null count and the count of values a decimal cannot hold."""
+    """Mergeable state per key: trips, and per measure an exact decimal sum, the
+    non-null count, and the double sum of the values a decimal cannot hold."""
     aggs = ["count(1) AS trips"]
     for prefix, src in PARTIAL_COLUMNS.items():
         aggs += [
             f"{partial_sum(src)} AS {prefix}_dec",
-            f"{double_sum(src)} AS {prefix}_dbl",
+            f"{loose_sum(src)} AS {prefix}_loose",
             f"count({src}) AS {prefix}_n",
-            f"{inexact_count(src)} AS {prefix}_bad",
         ]
     return aggregate(silver.groupBy(*keys), *aggs)
 
@@ -94,7 +85,7 @@ def partials_view(partials: DataFrame) -> DataFrame:
     cols = ["source_month", "pickup_date", "trips"]
     for prefix in PARTIAL_COLUMNS:
         cols += [
-            f"{finish_sum(f'{prefix}_dec', f'{prefix}_bad', f'{prefix}_dbl', None)} AS {prefix}_sum",
+            f"{finish_sum(f'{prefix}_dec', f'{prefix}_loose', None)} AS {prefix}_sum",
             f"{prefix}_n",
         ]
     return partials.selectExpr(*cols)
@@ -104,16 +95,16 @@ def merge_partials(partials: DataFrame) -> DataFrame:
     """Fold partial state over source months into gold, equal to a full rebuild."""
     aggs = ["sum(trips) AS trips"]
     for prefix in PARTIAL_COLUMNS:
-        aggs += [f"sum({prefix}_{part}) AS {prefix}_{part}" for part in ("dec", "dbl", "n", "bad")]
+        aggs += [f"sum({prefix}_{part}) AS {prefix}_{part}" for part in ("dec", "loose", "n")]
     merged = aggregate(partials.groupBy("pickup_date"), *aggs)
 
     def mean(prefix: str) -> str:
-        return finish_mean(f"{prefix}_dec", f"{prefix}_n", f"{prefix}_bad", f"{prefix}_dbl")
+        return finish_mean(f"{prefix}_dec", f"{prefix}_loose", f"{prefix}_n")
 
     return merged.selectExpr(
         "pickup_date",
         "CAST(trips AS BIGINT) AS total_trips",
-        f"{finish_sum('revenue_dec', 'revenue_bad', 'revenue_dbl')} AS total_revenue",
+        f"{finish_sum('revenue_dec', 'revenue_loose')} AS total_revenue",
         f"{mean('fare')} AS avg_fare_amount",
         f"{mean('distance')} AS avg_trip_distance",
         f"{mean('duration')} AS avg_trip_duration_min",
