@@ -42,3 +42,18 @@ def test_forecast_beats_a_constant_on_the_last_four_weeks(spark):
     rows = learning.forecast_holdout(silver).collect()
     assert len({r.pickup_date for r in rows}) == len(rows) == 28
     assert rows[0].model_mae < rows[0].baseline_mae
+
+
+def test_forecast_covers_the_four_weeks_after_the_landed_months(spark):
+    rows = catalog.daily_demand_forecast(spark, data_dir("sf0.001")).collect()
+    days = sorted(r.forecast_date.isoformat() for r in rows)
+    assert (len(days), days[0], days[-1]) == (28, "2024-01-01", "2024-01-28")
+    assert all(r.predicted_trips is not None for r in rows)
+
+
+def test_zone_clusters_cover_every_pickup_zone_once(spark):
+    root = data_dir("sf0.001")
+    rows = catalog.zone_demand_clusters(spark, root).collect()
+    trips = catalog.silver(spark, root).where("PULocationID is not null and pickup_year = 2023").groupBy("PULocationID").count().collect()
+    assert {r.zone: r.trips for r in rows} == {r.PULocationID: r["count"] for r in trips}
+    assert len(rows) == len(trips) and {r.cluster for r in rows} <= {0, 1, 2, 3}

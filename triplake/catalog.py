@@ -474,17 +474,22 @@ def zone_flow_rank(spark: SparkSession, root: str) -> DataFrame:
     return graph.zone_flow_rank(silver(spark, root))
 
 
+def _landed_days(spark: SparkSession, root: str) -> dict[str, str]:
+    """First and last day of the months that have a current copy."""
+    copies = landing_ops.current_copies(tables.file_landings(spark, root))
+    return copies.selectExpr("min(source_month) AS first", "max(source_month) AS last").selectExpr(
+        "concat(first, '-01') AS start", "cast(last_day(to_date(last, 'yyyy-MM')) AS string) AS end"
+    ).first().asDict()
+
+
 def forecast_holdout(spark: SparkSession, root: str) -> DataFrame:
     """How well the demand forecast meets the last 28 observed days of the landed months."""
-    copies = landing_ops.current_copies(tables.file_landings(spark, root))
-    months = copies.selectExpr("min(source_month) AS first", "max(source_month) AS last").selectExpr(
-        "concat(first, '-01') AS first", "cast(last_day(to_date(last, 'yyyy-MM')) AS string) AS last"
-    ).first()
-    return learning.forecast_holdout(silver(spark, root), start=months["first"], end=months["last"])
+    return learning.forecast_holdout(silver(spark, root), **_landed_days(spark, root))
 
 
 def daily_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return learning.daily_demand_forecast(silver(spark, root))
+    """Daily demand in the four weeks after the landed months."""
+    return learning.daily_demand_forecast(silver(spark, root), **_landed_days(spark, root))
 
 
 def tip_amount_model(spark: SparkSession, root: str) -> DataFrame:
@@ -492,4 +497,4 @@ def tip_amount_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def zone_demand_clusters(spark: SparkSession, root: str) -> DataFrame:
-    return learning.zone_demand_clusters(silver(spark, root))
+    return learning.zone_demand_clusters(silver(spark, root), **_landed_days(spark, root))

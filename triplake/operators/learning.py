@@ -2,26 +2,33 @@
 
 All three train with Spark ML on features Spark derives from clean trips, so
 training is distributed like the rest of the lake: the forecast learns from
-the daily series, the tip model from card-paid trips (a sample-free, seeded
-train/test split), and the clustering from per-zone weekday-hour profiles.
+the daily series, the tip model from all card-paid trips, and the clustering from
+per-zone weekday-hour profiles. Each stores its features once, since training reads
+them several times.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from triplake.functions.sql import aggregate
 from triplake.functions.times import weekday
 from triplake.operators.reports import YEAR_END, YEAR_START, pickup_between
+from triplake.session import stored
 
 SEED = 7
 
 
+def _daily_trips(silver: DataFrame, start: str, end: str) -> DataFrame:
+    return stored(aggregate(silver.where(pickup_between(start, end)).groupBy("pickup_date"), "count(1) AS trips"), "daily-trips")
+
+
 def _daily_features(daily: DataFrame, origin: str) -> DataFrame:
     return daily.selectExpr(
         "*",
@@ -49,7 +56,7 @@ def daily_demand_forecast(
     ``start`` and ``end``. Forecast days below the fitted mean daily demand are
     flagged as low-demand days to plan promotions for.
     """
-    daily = aggregate(silver.where(pickup_between(start, end)).groupBy("pickup_date"), "count(1) AS trips")
+    daily = _daily_trips(silver, start, end)
     train = _daily_features(daily, start)
     model = _forecast_pipeline().fit(train)
     last = aggregate(daily, "max(pickup_date) AS last", "avg(trips) AS mean_trips")
@@ -71,7 +78,7 @@ def forecast_holdout(silver: DataFrame, holdout_days: int = 28, start: str = YEA
     Both learn from the earlier observed days between ``start`` and ``end``; the
     constant is their mean. Each row also has the two mean absolute errors.
     """
-    daily = aggregate(silver.where(pickup_between(start, end)).groupBy("pickup_date"), "count(1) AS trips").cache()
+    daily = _daily_trips(silver, start, end)
     cut = aggregate(daily.orderBy("pickup_date", ascending=False).limit(int(holdout_days)), "min(pickup_date) AS cut").first()["cut"]
     feats = _daily_features(daily, start)
     train = feats.where(f"pickup_date < DATE'{cut}'")
@@ -116,37 +123,26 @@ def tip_pipeline() -> Pipeline:
     )
 
 
-def tip_amount_model(silver: DataFrame, test_fraction: float = 0.2) -> DataFrame:
-    """Train the tip model on a seeded split and report held-out accuracy.
+def tip_amount_model(silver: DataFrame, test_percent: int = 20) -> DataFrame:
+    """Train the tip model on most card trips and report its accuracy on them and on the rest.
 
-    Rows: one per split ('train', 'test') with rows, rmse, mae and r2, plus the
+    Trips are dealt by a hash of their features, so that repeated rows never lie on both
+    sides. Rows: one per split ('train', 'test') with rows, rmse, mae and r2, plus the
     rmse of predicting the training mean for comparison.
     """
-    data = card_trips(silver)
-    train, test = data.randomSplit([1.0 - test_fraction, test_fraction], seed=SEED)
-    train = train.cache()
-    model = tip_pipeline().fit(train)
-    mean = aggregate(train, "avg(tip_amount) AS m").first()["m"] or 0.0
-    rows = []
-    for name, part in (("train", train), ("test", test)):
-        scored = model.transform(part)
-        ev = RegressionEvaluator(labelCol="tip_amount", predictionCol="prediction")
-        stats = aggregate(
-            scored, "count(1) AS n", f"sqrt(avg(pow(tip_amount - {mean}, 2))) AS base_rmse"
-        ).first()
-        rows.append(
-            (
-                name,
-                int(stats["n"]),
-                float(ev.evaluate(scored, {ev.metricName: "rmse"})),
-                float(ev.evaluate(scored, {ev.metricName: "mae"})),
-                float(ev.evaluate(scored, {ev.metricName: "r2"})),
-                float(stats["base_rmse"] or 0.0),
-            )
-        )
-    train.unpersist()
-    return silver.sparkSession.createDataFrame(
-        rows, "split string, rows bigint, rmse double, mae double, r2 double, baseline_rmse double"
+    dealt = card_trips(silver).selectExpr("*", f"CASE WHEN pmod(xxhash64(*), 100) < {int(test_percent)} THEN 'test' ELSE 'train' END AS split")
+    data = stored(dealt, "card-trips")
+    scored = tip_pipeline().fit(data.where("split = 'train'")).transform(data)
+    measures = aggregate(
+        scored.groupBy("split"),
+        "count(1) AS rows",
+        "avg(pow(tip_amount - prediction, 2)) AS mse",
+        "avg(abs(tip_amount - prediction)) AS mae",
+        "avg(tip_amount) AS mean",
+        "var_pop(tip_amount) AS variance",
+    )
+    return measures.selectExpr("*", "max(CASE WHEN split = 'train' THEN mean END) OVER () AS guess").selectExpr(
+        "split", "rows", "sqrt(mse) AS rmse", "mae", "1 - mse / nullif(variance, 0) AS r2", "sqrt(variance + pow(mean - guess, 2)) AS baseline_rmse"
     )
 
 
@@ -157,16 +153,19 @@ def zone_demand_clusters(silver: DataFrame, k: int = 4, start: str = YEAR_START,
     profile), standardised, and grouped with k-means. Rows: zone, cluster,
     trips.
     """
-    cells = silver.where(pickup_between(start, end)).selectExpr(
-        "PULocationID", f"CAST({weekday('pickup_date')} * 24 + pickup_hour AS INT) AS cell"
-    ).where("PULocationID IS NOT NULL")
-    wide = cells.groupBy("PULocationID").pivot("cell", list(range(168))).count().na.fill(0)
-    cols = [str(i) for i in range(168)]
-    total = " + ".join(f"`{c}`" for c in cols)
-    counted = wide.selectExpr("*", f"CAST({total} AS BIGINT) AS trips")
-    profiles = counted.selectExpr("PULocationID", "trips", *[f"`{c}` / trips AS p{c}" for c in cols])
-    features = VectorAssembler(inputCols=[f"p{c}" for c in cols], outputCol="raw").transform(profiles)
+    cells = aggregate(
+        silver.where(pickup_between(start, end)).where("PULocationID IS NOT NULL")
+        .selectExpr("PULocationID AS zone", f"CAST({weekday('pickup_date')} * 24 + pickup_hour AS INT) AS cell")
+        .groupBy("zone", "cell"),
+        "count(1) AS n",
+    )
+    # A zone has 168 cells at most.
+    zones = aggregate(cells.groupBy("zone"), "CAST(sum(n) AS BIGINT) AS trips", "map_from_entries(collect_list(struct(cell, n))) AS counts")
+    profiles = stored(
+        zones.selectExpr("zone", "trips", "transform(sequence(0, 167), cell -> coalesce(try_element_at(counts, cell), 0) / trips) AS profile"),
+        "zone-profiles",
+    )
+    features = profiles.select("zone", "trips", array_to_vector(F.col("profile")).alias("raw"))
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(features).transform(features)
-    n_zones = scaled.count()
-    model = KMeans(k=max(1, min(k, n_zones)), seed=SEED, featuresCol="features", predictionCol="cluster").fit(scaled)
-    return model.transform(scaled).selectExpr("PULocationID AS zone", "CAST(cluster AS INT) AS cluster", "trips")
+    model = KMeans(k=max(2, min(k, profiles.count())), seed=SEED, featuresCol="features", predictionCol="cluster").fit(scaled)
+    return model.transform(scaled).selectExpr("zone", "CAST(cluster AS INT) AS cluster", "trips")

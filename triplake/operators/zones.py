@@ -2,9 +2,9 @@
 
 ``zone_lookup`` is the fixed list of zone codes (a few hundred rows). Names are
 cleaned once here: surrounding white space removed, a blank or missing borough
-or service zone reads 'Unknown', case kept. The list is joined to trips as the
-build side of a broadcast hash join, so no trip row is shuffled for the lookup;
-its size is checked in the plan before it is broadcast.
+or service zone reads 'Unknown', case kept. The list is joined to the trips without a
+hint: Spark broadcasts it as long as it is small, so no trip row is shuffled for the
+lookup, and chooses another join beyond that.
 
 Aggregates by zone rely on partial aggregation: even a zone holding a tenth of
 all pickups becomes one row per task before the shuffle.
@@ -21,9 +21,7 @@ from triplake.functions.sql import aggregate, beside_previous
 from triplake.functions.times import month_start
 from triplake.operators.cleaning import CLEAN_TRIPS_SQL, CURRENT_ROWS_SQL
 from triplake.operators.reports import YEAR_END, YEAR_START, pickup_between
-from triplake.sources.current import guarded_small
 
-MAX_ZONES = 100_000
 UNKNOWN = "Unknown"
 
 
@@ -33,15 +31,14 @@ def _clean_name(c: str) -> str:
 
 
 def zones(zone_lookup: DataFrame) -> DataFrame:
-    """Zone codes with cleaned borough and service zone, checked small for broadcast."""
-    named = zone_lookup.coalesce(1).selectExpr(
+    """Zone codes with cleaned borough and service zone."""
+    return zone_lookup.selectExpr(
         "LocationID",
         "Zone",
         f"{_clean_name('Borough')} AS borough",
         f"{_clean_name('service_zone')} AS service_zone",
         "coalesce(regexp_replace(Zone, '^\\\\s+|\\\\s+$', '') <> '', FALSE) AS is_named",
     )
-    return F.broadcast(guarded_small(named, MAX_ZONES, "zone codes"))
 
 
 def _with_zone(trips: DataFrame, zone_list: DataFrame, key: str, prefix: str) -> DataFrame:

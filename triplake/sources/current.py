@@ -13,21 +13,6 @@ from triplake.session import fresh_folder
 from triplake.sources.landings import current_copies
 
 
-def guarded_small(df: DataFrame, max_rows: int, what: str) -> DataFrame:
-    """``df`` with an in-plan check that it has at most ``max_rows`` rows.
-
-    For fixed code lists (zones) that are joined as broadcast build sides: the
-    check counts the small table itself and fails the query rather than let a
-    broadcast grow with the data.
-    """
-    message = f"{what} exceed {max_rows} rows; refusing to broadcast"
-    return (
-        df.selectExpr("*", "count(1) OVER () AS _rows")
-        .where(f"assert_true(_rows <= {int(max_rows)}, '{message}') IS NULL")
-        .drop("_rows")
-    )
-
-
 def current_rows(trips: DataFrame, landings: DataFrame, tag_month: bool = True) -> DataFrame:
     """Rows of each month's current copy, optionally tagged with ``source_month``."""
     copies = current_copies(landings.coalesce(1))
