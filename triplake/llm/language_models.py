@@ -6,71 +6,102 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from triplake.llm.hashing import RangeHash, text_blocks
+from triplake.llm.hashing import text_blocks
+from triplake.llm.storage import written
 
-#: Longest n-gram, in bytes, and slots of a model's count table; four tables of 8 MB reach each task.
-ORDER, SLOTS = 5, 1 << 21
+#: Longest n-gram, in bytes. An n-gram is an integer: its length above LENGTH bits, its bytes below.
+ORDER, LENGTH = 5, 40
 
 #: Weight of the shorter context's estimate, as a count.
 BACKOFF = 8.0
 
+#: Bytes of text that look up their n-grams together, so that common ones are looked up once.
+BLOCK = 1 << 23
 
-def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """For each order the slot of the n-gram that ends at each byte, cut at the text's start, and each byte's text."""
-    hashes, end = RangeHash(data), np.arange(1, len(data) + 1)
+
+def _ending(grams: np.ndarray, n: int) -> np.ndarray:
+    """The n-grams of the last ``n`` bytes of ``grams``."""
+    return grams & ((1 << 8 * n) - 1) | n << LENGTH
+
+
+def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct longest n-grams that end at each byte within its text, each byte's place among them, and its text."""
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    start = offsets[text]
-    slots = [(hashes.of(np.maximum(end - n, start), end) & np.uint64(SLOTS - 1)).astype(np.int64) for n in range(1, ORDER + 1)]
-    return slots, text
+    before, codes = np.arange(len(data)) - offsets[text], data.astype(np.int64)
+    grams = codes | np.minimum(before + 1, ORDER) << LENGTH
+    for k in range(1, ORDER):
+        grams[k:] |= np.where(before[k:] >= k, codes[:-k] << 8 * k, 0)
+    coded = pa.array(grams).dictionary_encode()
+    return coded.dictionary.to_numpy(), coded.indices.to_numpy(), text
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    first, size = TaskContext.get().partitionId() << 32, 0
+    for batch in batches:
+        ends = size + np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy().astype(np.int64))
+        size = int(ends[-1]) if len(ends) else size
+        yield batch.append_column("block", pa.array(first + ends // BLOCK))
+
+
+def _summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    grams, place = np.unique(grams, return_inverse=True)
+    return grams, np.stack([np.bincount(place, c, len(grams)) for c in counts.T], axis=1)
+
+
+def _all_lengths(block: int, parts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """A block's n-grams of every length, the empty one included, with their counts in the four models."""
+    grams, counts = _summed(*map(np.concatenate, zip(*parts)))
+    for n in range(ORDER, -1, -1):
+        own = grams >> LENGTH == n
+        columns = [np.full(own.sum(), block), grams[own], *counts[own].astype(np.int64).T]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["block", "gram", "n0", "n1", "n2", "n3"])
+        if n:
+            grams, counts = _summed(np.where(own, _ending(grams, n - 1), grams), counts)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(4 * SLOTS, np.int64)
+    block, parts = -1, []
     for batch in batches:
-        model = batch.column("model").to_numpy()
-        for first, last, data, offsets in text_blocks(batch.column("text")):
-            slots, text = _grams(data, offsets)
-            base = model[first:last][text].astype(np.int64) * SLOTS
-            for own in slots:
-                np.add.at(counts, base + own, 1)
-    used = np.flatnonzero(counts)
-    for at in range(0, len(used), 100_000):
-        part = used[at : at + 100_000]
-        yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(counts[part])], names=["slot", "n"])
-
-
-def losses(slots: list[np.ndarray], counts: np.ndarray, total: np.ndarray) -> np.ndarray:
-    """Each byte's negative log probability, from counts by slot and the count of all bytes."""
-    chance, context = np.float32(1 / 256), np.maximum(total, 1).astype(np.float32)
-    for own in slots:
-        seen = counts[own]
-        chance = (seen + np.float32(BACKOFF) * chance) / (context + np.float32(BACKOFF))
-        context = np.empty_like(seen)
-        context[0], context[1:] = 0, seen[:-1]
-    return -np.log(np.minimum(chance, 1))
-
-
-def _score(tables):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, totals = tables.value
-        for batch in batches:
-            fold = batch.column("fold").to_numpy()
-            for first, last, data, offsets in text_blocks(batch.column("text")):
-                slots, text = _grams(data, offsets)
-                other, size = (1 - fold[first:last].astype(np.int64))[text], np.diff(offsets)
-                slots = [own + 2 * SLOTS * other for own in slots] if len(text) else []
-                means = [
-                    np.bincount(text, losses(slots, counts[kind * SLOTS :], totals[kind::2][other]), last - first) / np.maximum(size, 1) if slots else np.zeros(last - first)
-                    for kind in (0, 1)
-                ]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(first, last - first), pa.array(size), *map(pa.array, (means[1], means[0], means[1] - means[0]))],
-                    names=["doc_id", "n_tokens", "target_loss", "background_loss", "score"],
-                )
-
-    return run
+        blocks, model = batch.column("block").to_numpy(), batch.column("model").to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(blocks)) + 1), len(blocks)]
+        for start, end in zip(cuts[:-1], cuts[1:]):
+            for first, last, data, offsets in text_blocks(batch.column("text").slice(start, end - start)):
+                if parts and blocks[start] != block:
+                    yield from _all_lengths(block, parts)
+                    parts = []
+                block, (grams, place, text) = blocks[start], _grams(data, offsets)
+                parts.append((grams, np.bincount(place * 4 + model[start + first : start + last][text], minlength=4 * len(grams)).reshape(-1, 4)))
+    if parts:
+        yield from _all_lengths(block, parts)
+
+
+def losses(own: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Negative log probability of the last byte of each of ``own`` in every model, from the counts of the sorted ``grams``."""
+    chance = np.full((len(own), counts.shape[1]), 1 / 256)
+    for n in range(1, ORDER + 1):
+        long = own >> LENGTH >= n
+        ending = _ending(own[long], n)
+        seen, context = (counts[np.searchsorted(grams, g)] for g in (ending, _ending(ending >> 8, n - 1)))
+        chance[long] = (seen + BACKOFF * chance[long]) / (context + BACKOFF)
+    return -np.log(chance)
+
+
+def _score(docs: pa.Table, seen: pa.Table) -> pa.Table:
+    order = np.argsort(seen.column("gram").to_numpy())
+    grams = seen.column("gram").to_numpy()[order]
+    counts = np.stack([seen.column(f"n{k}").to_numpy()[order] for k in range(4)], axis=1).astype(np.float64)
+    other, parts = 2 * (1 - docs.column("model").to_numpy() // 2), []
+    for first, last, data, offsets in text_blocks(docs.column("text")):
+        own, place, text = _grams(data, offsets)
+        loss, size, model = losses(own, grams, counts), np.diff(offsets), other[first:last][text]
+        background, target = (np.bincount(text, loss[place, model + kind], last - first) / np.maximum(size, 1) for kind in (0, 1))
+        parts.append(np.stack([size, target, background, target - background]))
+    size, *means = np.concatenate(parts, axis=1) if parts else np.zeros((4, 0))
+    return pa.table([docs.column("doc_id"), pa.array(size.astype(np.int64)), *map(pa.array, means)], names=["doc_id", "n_tokens", "target_loss", "background_loss", "score"])
 
 
 def cross_entropy_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
@@ -85,15 +116,15 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
     they come.
 
     All whole documents are counted, in two halves by doc_id, and each document is
-    scored by the half that it is not in, so none is scored by its own counts.
+    scored by the half that it is not in, so none is scored by its own counts. Every
+    n-gram has a count of its own, in a table that grows with the corpus; blocks of
+    documents fetch the counts of the n-grams they hold.
     """
-    spark = docs.sparkSession
-    half = "cast(pmod(xxhash64(doc_id), 2) as int)"
     wanted = target.select("doc_id").distinct().selectExpr("doc_id", "1 wanted")
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left").selectExpr("text", f"2 * {half} + coalesce(wanted, 0) model")
-    counts = texts.mapInArrow(_count, "slot long, n long").groupBy("slot").agg({"n": "sum"}).toArrow()
-    tables = np.zeros(4 * SLOTS, np.float32)
-    tables[counts.column(0).to_numpy()] = counts.column(1).to_numpy()
-    shared = spark.sparkContext.broadcast((tables, tables.reshape(4, SLOTS).sum(1) / ORDER))
+    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left")
+    texts = texts.selectExpr("cast(doc_id as long) doc_id", "text", "2 * cast(pmod(xxhash64(doc_id), 2) as int) + coalesce(wanted, 0) model")
+    texts = written(texts.mapInArrow(_blocks, "doc_id long, text string, model int, block long"), "blocks")
+    grams = texts.mapInArrow(_count, "block long, gram long, n0 long, n1 long, n2 long, n3 long")
+    grams = grams.selectExpr("block", "gram", *(f"sum(n{k}) over (partition by gram) n{k}" for k in range(4)))
     schema = "doc_id long, n_tokens long, target_loss double, background_loss double, score double"
-    return docs.selectExpr("cast(doc_id as long) doc_id", "text", f"{half} fold").mapInArrow(_score(shared), schema)
+    return texts.groupBy("block").cogroup(grams.groupBy("block")).applyInArrow(_score, schema)
