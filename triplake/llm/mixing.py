@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from triplake.llm.hashing import mix
 from triplake.llm.storage import written
 
 #: Most copies of a document.
@@ -53,14 +54,22 @@ def with_rates(targets: DataFrame) -> DataFrame:
 
 
 def _round(table: pa.Table) -> pa.Table:
-    """Whole copies next to the rates, the largest documents first, each step undoing the error so far."""
-    size, rate = table.column("size").to_numpy(), table.column("rate")[0].as_py()
-    copies, error, low = np.zeros(len(size), np.int64), 0.0, min(COPIES, int(rate + 1e-9))
-    share = max(0.0, rate - low)
-    for i in np.lexsort((table.column("tie").to_numpy(), -size)):
-        up = share > 1e-9 and abs(error + (share - 1) * size[i]) < abs(error + share * size[i])
-        copies[i] = low + up
-        error += (share - up) * size[i]
+    """Whole copies next to the rates, the largest documents first.
+
+    Each document is drawn with the rate that it and all smaller ones still need to meet
+    the target. On average that is the source's rate, so no document is shut out for its
+    size, and what large ones add or leave is made up for by the smaller ones.
+    """
+    size, rate, tie = table.column("size").to_numpy(), table.column("rate")[0].as_py(), table.column("tie").to_numpy()
+    low, order = min(COPIES, int(rate + 1e-9)), np.lexsort((tie, -size))
+    share = rate - low if rate - low > 1e-9 else 0.0
+    copies, left = np.full(len(size), low, np.int64), int(size.sum())
+    due = share * left
+    for i, drawn in zip(order, mix(tie[order].view(np.uint64) + np.arange(len(order), dtype=np.uint64)) / 2.0**64):
+        if share and drawn < (due / left if left else share):
+            copies[i] += 1
+            due -= size[i]
+        left -= size[i]
     return table.select(["row", "size", "source_size", "target"]).append_column("copies", pa.array(copies))
 
 
@@ -70,7 +79,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1)) -> DataFr
     ``docs`` has doc_id, text and source; ``row`` holds all of a row's columns, whatever
     their names. The size is the number of words, 0 for a null or blank text; a null
     source is a source of its own. A source's sizes times copies add up to its target
-    but for about half of a small document in every BLOCK documents. Equal inputs
+    but for about one small document in every BLOCK documents, and each document is
+    taken at its source's rate, whatever its size. Equal inputs
     give equal results, however their rows lie.
     """
     sized = docs.selectExpr(
