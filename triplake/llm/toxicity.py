@@ -21,6 +21,9 @@ ROWS, WIDTH, WIDTHS, FILTERS = 1 << 16, 8, (1, 2, 3), 8
 #: Training texts that a word or stem must be in to count; rarer ones only name their texts.
 FEWEST = 4
 
+#: Scores that a language's threshold is chosen from.
+THRESHOLDS = np.arange(0.1, 0.91, 0.05)
+
 #: Beginnings, in bytes, by which longer words are known besides their whole.
 STEMS = (5, 6, 7, 8)
 
@@ -134,33 +137,50 @@ def _scores(model: TextClassifier, texts: pa.Array) -> np.ndarray:
     return np.concatenate([np.zeros(0), *(model.score(data, offsets) for *_, data, offsets in text_blocks(texts))])
 
 
-def calibrated_thresholds(scores: np.ndarray, labels: np.ndarray, langs: np.ndarray, least: int = 20) -> dict[str, float]:
-    """The threshold of best F1 for each language with at least ``least`` texts of either label; '' is for all others."""
-    grid, found = np.arange(0.1, 0.91, 0.05), {}
+def calibrated_thresholds(counts: pa.Table, least: int = 20) -> dict[str, float]:
+    """The threshold of best F1 for each language with at least ``least`` texts of either label; '' is for all others.
+
+    ``counts`` has lang, toxic, reached (how many of THRESHOLDS the score reaches) and count.
+    """
+    langs, found = np.array(counts.column("lang").to_pylist(), object), {}
+    toxic, reached, n = (counts.column(c).to_numpy() for c in ("toxic", "reached", "count"))
     for lang in ["", *sorted({x for x in langs if x})]:
-        own = np.ones(len(labels), bool) if lang == "" else langs == lang
-        if min(labels[own].sum(), (1 - labels[own]).sum()) >= least or lang == "":
-            f1 = [2 * (labels[own] * (scores[own] >= t)).sum() / max(1, labels[own].sum() + (scores[own] >= t).sum()) for t in grid]
+        own = n * (langs == lang if lang else 1)
+        ones, zeros = (own * toxic).sum(), (own * (1 - toxic)).sum()
+        if min(ones, zeros) >= least or lang == "":
+            over = [own * (reached > k) for k in range(len(THRESHOLDS))]
+            f1 = [2 * (o * toxic).sum() / max(1, ones + o.sum()) for o in over]
             best = np.flatnonzero(np.isclose(f1, max(f1)))
-            found[lang] = float(grid[best[len(best) // 2]])
+            found[lang] = float(THRESHOLDS[best[len(best) // 2]])
     return found
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame) -> TextClassifier:
-    """Fits the classifier on a bounded sample of labelled documents, then thresholds by language.
+    """Fits the classifier on a bounded sample of labelled documents, then thresholds by language on all others.
 
     ``docs`` has doc_id, text and lang, ``labels`` has doc_id and toxic (0 or 1; null rows are
-    left out). Of the labelled documents the SAMPLE of smallest hashes are used. A
-    fifth of them only calibrates the thresholds. Without labels every score is low.
+    left out). Four fifths of the SAMPLE labelled documents of smallest hashes fit the
+    model. Every other labelled document is scored to calibrate the thresholds. Without
+    labels every score is low.
     """
-    some = labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic").distinct().orderBy(F.xxhash64("doc_id", F.lit(5))).limit(SAMPLE)
-    rows = docs.select("doc_id", "text", "lang").join(F.broadcast(some), "doc_id").selectExpr("text", "lang", "cast(toxic as double) toxic", "xxhash64(doc_id) tie")
+    spark = docs.sparkSession
+    labelled = labels.where("toxic is not null and doc_id is not null").selectExpr("doc_id", "cast(toxic as double) toxic").distinct()
+    some = labelled.orderBy(F.xxhash64("doc_id", F.lit(5))).limit(SAMPLE)
+    rows = docs.select("doc_id", "text").join(F.broadcast(some), "doc_id").selectExpr("doc_id", "text", "toxic", "xxhash64(doc_id) tie")
     table = rows.toArrow().sort_by("tie")
-    toxic, held = table.column("toxic").to_numpy(), np.arange(table.num_rows) % 5 == 4
-    model = fit(table.filter(pa.array(~held)).column("text"), toxic[~held])
-    scores = _scores(model, table.filter(pa.array(held)).column("text"))
-    langs = np.array(table.column("lang").to_pylist(), object)[held]
-    model.thresholds = calibrated_thresholds(scores, toxic[held], langs)
+    table = table.filter(pa.array(np.arange(table.num_rows) % 5 != 4))
+    model = fit(table.column("text"), table.column("toxic").to_numpy())
+    shared = spark.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            reached = np.searchsorted(THRESHOLDS, _scores(shared.value, batch.column("text")), "right")
+            yield pa.RecordBatch.from_arrays([batch.column("lang"), batch.column("toxic"), pa.array(reached)], names=["lang", "toxic", "reached"])
+
+    fitted = spark.createDataFrame(table.select(["doc_id"]))
+    others = docs.select("doc_id", "text", "lang").join(labelled, "doc_id").join(F.broadcast(fitted), "doc_id", "left_anti")
+    counts = others.select("text", "lang", "toxic").mapInArrow(run, "lang string, toxic double, reached long").groupBy("lang", "toxic", "reached").count()
+    model.thresholds = calibrated_thresholds(counts.toArrow())
     return model
 
 
@@ -177,7 +197,8 @@ def score_toxicity(docs: DataFrame, model: TextClassifier) -> DataFrame:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(_scores(shared.value, batch.column("text")))], names=["row", "score"])
 
-    cases = "".join(f" when '{lang}' then {t}D" for lang, t in model.thresholds.items() if lang and lang.isalnum())
+    quoted = {lang.replace("\\", "\\\\").replace("'", "\\'"): t for lang, t in model.thresholds.items() if lang}
+    cases = "".join(f" when '{lang}' then {t}D" for lang, t in quoted.items())
     limit = f"case row.lang{cases} else {model.thresholds.get('', 0.5)}D end" if cases else f"{model.thresholds.get('', 0.5)}D"
     scored = docs.selectExpr("struct(*) row", "text").mapInArrow(run, f"row {docs.schema.simpleString()}, score double")
     return scored.selectExpr("row", "score", f"score >= {limit} toxic")
