@@ -15,18 +15,21 @@ from triplake.llm.hashing import LOWER, NOT_SPACE, WORD_BYTES, RangeHash, text_b
 SAMPLE, ROWS = 8000, 1 << 16
 
 #: Each labeller votes 0 (poor) from its first limit up, 1 (good) up to its second, else not at
-#: all. Those of one fault say nothing of texts without it, so they never vote 1.
+#: all. Most faults show in several measures, which is how the texts tell whom to trust.
 LIMITS = {
-    "symbols": (0.15, -1),  # words with marks other than ordinary punctuation
-    "capitals": (0.3, -1),  # words in capitals only
-    "shouts": (0.1, -1),  # words ending in several exclamation marks
-    "repeats": (0.1, -1),  # words equal to the one before
-    "bars": (0.1, -1),  # words without a letter or digit
+    "symbols": (0.15, 0.05),  # words with marks other than ordinary punctuation
+    "capitals": (0.3, 0.05),  # words in capitals only
+    "shouts": (0.1, 0.02),  # words ending in several exclamation marks
+    "repeats": (0.1, 0.05),  # words equal to the one before
+    "bars": (0.1, 0.02),  # words without a letter or digit
     "commonest": (0.35, 0.3),  # share of the most frequent word
+    "long": (0.92, 0.85),  # words of more than three bytes; ordinary text and code have many short ones
+    "again": (0.3, 0.15),  # pairs of words that the text had before
 }
 
-#: How often votes 0 and votes 1 are thought right before any text is seen.
-TRUST = (0.95, 0.6)
+#: Shares of votes 0, 1 and none that poor and good texts are thought to get before any is seen,
+#: the share of good texts, and how many texts this belief counts for.
+START, GOOD, BELIEF = np.array([[0.3, 0.6, 0.1], [0.03, 0.9, 0.07]]), 0.8, 20
 
 _KIND = np.zeros(256, np.uint8)
 _KIND[WORD_BYTES] = 1
@@ -49,11 +52,15 @@ def measures(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     loud = np.zeros(len(starts), bool)
     loud[ends - starts >= 2] = ((data[ends - 1] == 33) & (data[np.maximum(ends - 2, 0)] == 33))[ends - starts >= 2]
     flags = [within(_KIND[data] == 2) > 0, (within(capitals) > 1) & (within(letters) == 0), loud, same, within(_KIND[data] == 1) == 0]
+    names = list(LIMITS)
     out = np.zeros((len(counts), len(LIMITS)))
     for k, flag in enumerate(flags):
         out[:, k] = np.bincount(text, flag, len(counts)) / np.maximum(counts, 1)
     for i in np.flatnonzero(counts >= 20):
-        out[i, -1] = np.unique(hashes[first[i] : first[i + 1]], return_counts=True)[1].max() / counts[i]
+        own = hashes[first[i] : first[i + 1]]
+        out[i, names.index("commonest")] = np.unique(own, return_counts=True)[1].max() / counts[i]
+        out[i, names.index("again")] = 1 - len(np.unique(own[:-1] * np.uint64(3) + own[1:])) / (counts[i] - 1)
+    out[:, names.index("long")] = np.bincount(text, ends - starts > 3, len(counts)) / np.maximum(counts, 1)
     return out
 
 
@@ -67,20 +74,19 @@ def votes(measured: np.ndarray) -> np.ndarray:
 def label_model(patterns: np.ndarray, counts: np.ndarray, steps: int = 100) -> np.ndarray:
     """The probability of good quality for each pattern of votes, by expectation-maximisation.
 
-    Each labeller's votes of either kind have an accuracy, and labellers err
-    independently. Faults seldom overlap, so agreement alone would outvote whoever sees
-    one; each accuracy is therefore the mean of what the texts show and of TRUST, and
-    always better than chance.
+    Poor and good texts each have their own shares of every labeller's votes, and
+    labellers err independently. The shares come from the counts of all texts; START
+    and GOOD weigh as much as BELIEF texts. A labeller that fires on many texts in which
+    the others see no fault therefore loses its say.
     """
-    digits = patterns[:, None] // 3 ** np.arange(len(LIMITS)) % 3
-    right = np.tile(np.array(TRUST), (len(LIMITS), 1))
+    cast = np.stack([patterns[:, None] // 3 ** np.arange(len(LIMITS)) % 3 == vote for vote in range(3)], axis=2).astype(float)
+    shares, share = np.repeat(START[:, None], len(LIMITS), axis=1), GOOD
     for _ in range(steps):
-        odds = np.log(right / (1 - right))
-        good = 1 / (1 + np.exp((digits == 0) @ odds[:, 0] - (digits == 1) @ odds[:, 1]))
-        for vote, chance in enumerate((1 - good, good)):
-            cast = counts[:, None] * (digits == vote)
-            shown = (cast * chance[:, None]).sum(0) / np.maximum(cast.sum(0), 1)
-            right[:, vote] = np.clip(np.where(cast.sum(0) > 0, (shown + TRUST[vote]) / 2, TRUST[vote]), 0.55, 0.99)
+        poor_log, good_log = np.einsum("pkv,ckv->cp", cast, np.log(shares))
+        good = 1 / (1 + np.exp(np.clip(poor_log - good_log, -500, 500)) * (1 - share) / share)
+        seen = np.einsum("cp,pkv->ckv", np.stack([1 - good, good]) * counts, cast)
+        shares = (seen + BELIEF * START[:, None]) / (seen.sum(2, keepdims=True) + BELIEF)
+        share = (counts @ good + BELIEF * GOOD) / (counts.sum() + BELIEF)
     return good
 
 
@@ -128,8 +134,7 @@ def score_quality(docs: DataFrame, least: float = 0.3) -> DataFrame:
     and the counts of vote patterns, 3 to the number of labellers at most, give the
     labellers' accuracies. The posteriors of the SAMPLE documents of smallest hash train
     a hashed linear scorer, which then scores every whole text from 0 (poor) to 1. A
-    null or blank text has no faults to vote on and scores as the scorer's offset. Texts
-    without a fault score a little over 0.5, those with one under 0.1; ``good`` says that
+    null or blank text has no faults to vote on and scores as the scorer's offset. ``good`` says that
     the score is ``least`` or more.
     """
     spark = docs.sparkSession
