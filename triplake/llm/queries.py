@@ -6,7 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from triplake.llm import language_models, mixing, near_documents, near_vectors, quality, secrets, sentencepiece, toxicity, url_rules, vector_search
+from triplake.llm import (
+    language_models, mixing, near_documents, near_vectors, phrases, quality, secrets, sentencepiece, token_counts, toxicity, url_rules, vector_search,
+)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -74,3 +76,15 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     """Where each document holds credentials."""
     return secrets.secret_report(_table(spark, root, "documents"))
+
+
+def common_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(_table(spark, root, "documents"))
+
+
+def document_tokens(spark: SparkSession, root: str, context: int = 1024) -> DataFrame:
+    """Tokens of every document, and whether they exceed a model's context."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")) as file:
+        counted = token_counts.count_tokens(_table(spark, root, "documents"), file.read())
+    return counted.selectExpr("*", f"n_tokens > {int(context)} over_limit")
