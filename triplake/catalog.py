@@ -13,9 +13,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from triplake.functions import periods
-from triplake.operators import breakdowns, cleaning, graph, learning, metrics, quality, reports, sketches
+from triplake.operators import breakdowns, cleaning, fleet, graph, learning, metrics, quality, reports, sketches, tips
 from triplake.operators import zones as zone_ops
-from triplake.plans import incremental, jobs
+from triplake.plans import dashboard, incremental, jobs, publishing
 from triplake.plans import quality as quality_plan
 from triplake.schema import project_raw, project_trips
 from triplake.session import fresh_folder
@@ -263,6 +263,14 @@ def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     return breakdowns.late_arrivals(silver(spark, root))
 
 
+def peak_trips_under_way(spark: SparkSession, root: str) -> DataFrame:
+    return fleet.peak_trips_under_way(silver(spark, root))
+
+
+def zone_cab_balance(spark: SparkSession, root: str) -> DataFrame:
+    return fleet.zone_cab_balance(silver(spark, root))
+
+
 # --- sketches and quality ---------------------------------------------------
 
 
@@ -453,6 +461,20 @@ def job_incremental_gold(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def job_publish_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Replay every passing copy in landing order and publish only the days that each one changes."""
+    return publishing.publish_copies(
+        spark, tables.trip_records(spark, root), tables.file_landings(spark, root), _new_lake(spark), _table_name()
+    )
+
+
+def job_refresh_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """Build gold for every month, then fill the dashboard's tables from it alone."""
+    lake = _built_lake(spark, root)
+    jobs.aggregate_gold(spark, lake)
+    return dashboard.refresh_dashboard(spark, lake)
+
+
 def job_quality_checks(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine rejected current rows with reasons; write rule counts and silver."""
     copies = landing_ops.current_copies(tables.file_landings(spark, root))
@@ -496,5 +518,14 @@ def tip_amount_model(spark: SparkSession, root: str) -> DataFrame:
     return learning.tip_amount_model(silver(spark, root))
 
 
+def job_predict_tips(spark: SparkSession, root: str) -> DataFrame:
+    """Learn tips from all months but the newest, save the model, and predict the newest month's tips with it."""
+    path = f"{_new_lake(spark)}/models/tips"
+    newest = landing_ops.current_copies(tables.file_landings(spark, root)).selectExpr("max(source_month)").first()[0]
+    trips = silver(spark, root)
+    tips.train_tip_model(trips.where(f"source_month < '{periods.check_month(newest)}'"), path)
+    return tips.predict_tips(trips.where(f"source_month = '{newest}'"), path)
+
+
 def zone_demand_clusters(spark: SparkSession, root: str) -> DataFrame:
     return learning.zone_demand_clusters(silver(spark, root), **_landed_days(spark, root))

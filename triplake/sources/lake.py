@@ -28,7 +28,7 @@ def write_folder(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -42,7 +42,7 @@ def write_bronze_month(df: DataFrame, lake: str, month: str) -> None:
 def read_bronze_month(spark: SparkSession, lake: str, month: str) -> DataFrame:
     """One month's bronze copy with its stored schema; fails if the month was never landed."""
     path = bronze_path(lake, check_month(month))
-    if not _exists(spark, path):
+    if not exists(spark, path):
         raise FileNotFoundError(f"no bronze copy for {month} at {path}")
     return spark.read.parquet(path)
 
@@ -50,7 +50,7 @@ def read_bronze_month(spark: SparkSession, lake: str, month: str) -> DataFrame:
 def read_bronze(spark: SparkSession, lake: str) -> DataFrame:
     """All landed months with ``source_month`` taken from each folder's name."""
     root = f"{lake}/bronze"
-    if not _exists(spark, root):
+    if not exists(spark, root):
         return spark.createDataFrame([], RAW_SCHEMA).selectExpr("*", "CAST(NULL AS STRING) AS source_month")
     return (
         spark.read.schema(RAW_SCHEMA)
@@ -71,7 +71,7 @@ def read_silver(spark: SparkSession, lake: str) -> DataFrame:
     scan lists files once.
     """
     root = f"{lake}/silver"
-    if not _exists(spark, root):
+    if not exists(spark, root):
         return spark.createDataFrame([], SILVER_SCHEMA)
     return spark.read.schema(SILVER_SCHEMA).option("basePath", root).parquet(root).select(*SILVER_COLUMNS)
 
