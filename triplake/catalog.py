@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from triplake.functions import periods
-from triplake.operators import breakdowns, cleaning, fleet, graph, learning, metrics, quality, reports, sketches, tips
+from triplake.operators import breakdowns, cleaning, fleet, graph, learning, metrics, quality, reports, shifts, sketches, tips
 from triplake.operators import zones as zone_ops
 from triplake.plans import dashboard, incremental, jobs, publishing
 from triplake.plans import quality as quality_plan
@@ -271,6 +271,10 @@ def zone_cab_balance(spark: SparkSession, root: str) -> DataFrame:
     return fleet.zone_cab_balance(silver(spark, root))
 
 
+def zone_demand_shifts(spark: SparkSession, root: str) -> DataFrame:
+    return shifts.zone_demand_shifts(silver(spark, root))
+
+
 # --- sketches and quality ---------------------------------------------------
 
 
