@@ -7,11 +7,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from triplake.llm.hashing import text_blocks
-from triplake.llm.storage import written
 
 #: Longest n-gram, in bytes. An n-gram is an integer: its length above LENGTH bits, its bytes below.
 ORDER, LENGTH = 5, 40
@@ -39,12 +37,12 @@ def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return coded.dictionary.to_numpy(), coded.indices.to_numpy(), text
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    first, size = TaskContext.get().partitionId() << 32, 0
-    for batch in batches:
-        ends = size + np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy().astype(np.int64))
-        size = int(ends[-1]) if len(ends) else size
-        yield batch.append_column("block", pa.array(first + ends // BLOCK))
+def _documents(rows: pa.Table) -> pa.Table:
+    """The documents among a block's rows, each with its model: twice its half, plus one if it is of the target."""
+    marks = rows.column("wanted")
+    docs, wanted = rows.filter(pc.invert(marks)), rows.filter(marks).column("doc_id")
+    model = 2 * docs.column("half").to_numpy() + pc.is_in(docs.column("doc_id"), value_set=wanted.combine_chunks()).to_numpy()
+    return docs.append_column("model", pa.array(model))
 
 
 def _summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -63,20 +61,16 @@ def _all_lengths(block: int, parts: list[tuple[np.ndarray, np.ndarray]]) -> Iter
             grams, counts = _summed(np.where(own, _ending(grams, n - 1), grams), counts)
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    block, parts = -1, []
-    for batch in batches:
-        blocks, model = batch.column("block").to_numpy(), batch.column("model").to_numpy()
-        cuts = [0, *(np.flatnonzero(np.diff(blocks)) + 1), len(blocks)]
-        for start, end in zip(cuts[:-1], cuts[1:]):
-            for first, last, data, offsets in text_blocks(batch.column("text").slice(start, end - start)):
-                if parts and blocks[start] != block:
-                    yield from _all_lengths(block, parts)
-                    parts = []
-                block, (grams, place, text) = blocks[start], _grams(data, offsets)
-                parts.append((grams, np.bincount(place * 4 + model[start + first : start + last][text], minlength=4 * len(grams)).reshape(-1, 4)))
-    if parts:
-        yield from _all_lengths(block, parts)
+_COUNTED = pa.schema([(name, pa.int64()) for name in ("block", "gram", "n0", "n1", "n2", "n3")])
+
+
+def _count(rows: pa.Table) -> pa.Table:
+    docs, parts = _documents(rows), []
+    model = docs.column("model").to_numpy()
+    for first, last, data, offsets in text_blocks(docs.column("text")):
+        grams, place, text = _grams(data, offsets)
+        parts.append((grams, np.bincount(place * 4 + model[first:last][text], minlength=4 * len(grams)).reshape(-1, 4)))
+    return pa.Table.from_batches(_all_lengths(rows.column("block")[0].as_py(), parts) if parts else [], _COUNTED)
 
 
 def losses(own: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -90,7 +84,8 @@ def losses(own: np.ndarray, grams: np.ndarray, counts: np.ndarray) -> np.ndarray
     return -np.log(chance)
 
 
-def _score(docs: pa.Table, seen: pa.Table) -> pa.Table:
+def _score(rows: pa.Table, seen: pa.Table) -> pa.Table:
+    docs = _documents(rows)
     order = np.argsort(seen.column("gram").to_numpy())
     grams = seen.column("gram").to_numpy()[order]
     counts = np.stack([seen.column(f"n{k}").to_numpy()[order] for k in range(4)], axis=1).astype(np.float64)
@@ -120,11 +115,13 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame) -> DataFrame:
     n-gram has a count of its own, in a table that grows with the corpus; blocks of
     documents fetch the counts of the n-grams they hold.
     """
-    wanted = target.select("doc_id").distinct().selectExpr("doc_id", "1 wanted")
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left")
-    texts = texts.selectExpr("cast(doc_id as long) doc_id", "text", "2 * cast(pmod(xxhash64(doc_id), 2) as int) + coalesce(wanted, 0) model")
-    texts = written(texts.mapInArrow(_blocks, "doc_id long, text string, model int, block long"), "blocks")
-    grams = texts.mapInArrow(_count, "block long, gram long, n0 long, n1 long, n2 long, n3 long")
+    size = docs.selectExpr("sum(octet_length(text))").first()[0] or 0
+    block = f"cast(pmod(xxhash64(cast(doc_id as long), 7), {1 + size // BLOCK}) as long) block"
+    texts = docs.selectExpr(block, "cast(doc_id as long) doc_id", "text", "cast(pmod(xxhash64(cast(doc_id as long)), 2) as long) half", "false wanted")
+    marks = target.selectExpr(block, "cast(doc_id as long) doc_id", "cast(null as string) text", "0L half", "true wanted")
+    # Texts and marks meet in their block. Both steps below group the same rows, so they are dealt out once.
+    rows = texts.union(marks).groupBy("block")
+    grams = rows.applyInArrow(_count, "block long, gram long, n0 long, n1 long, n2 long, n3 long")
     grams = grams.selectExpr("block", "gram", *(f"sum(n{k}) over (partition by gram) n{k}" for k in range(4)))
     schema = "doc_id long, n_tokens long, target_loss double, background_loss double, score double"
-    return texts.groupBy("block").cogroup(grams.groupBy("block")).applyInArrow(_score, schema)
+    return rows.cogroup(grams.groupBy("block")).applyInArrow(_score, schema)
