@@ -236,6 +236,16 @@ def decode(pieces: Pieces, tokens: np.ndarray) -> str:
     return text[1:] if pieces.prefix and text.startswith(" ") else text
 
 
+def _encoded(pieces: Pieces, texts: pa.Array) -> Iterator[tuple[int, int, pa.Array, list[str | None]]]:
+    """For each run of texts: its first and last row (exclusive), token ids and decoded texts; null texts have neither."""
+    valid = texts.is_valid().to_numpy(zero_copy_only=False)
+    for first, last, data, offsets in text_blocks(texts):
+        tokens, cuts = encode(pieces, data, offsets)
+        ids = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(tokens))
+        text = [decode(pieces, tokens[a:b]) if ok else None for a, b, ok in zip(cuts[:-1], cuts[1:], valid[first:last])]
+        yield first, last, pa.compute.if_else(pa.array(valid[first:last]), ids, pa.scalar(None, ids.type)), text
+
+
 def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     """Adds to each row its token ids and their decoded text: row, ids, decoded.
 
@@ -247,14 +257,27 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(Pieces.load(model))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = shared.value
         for batch in batches:
-            valid = batch.column("text").is_valid().to_numpy(zero_copy_only=False)
-            for first, last, data, offsets in text_blocks(batch.column("text")):
-                tokens, cuts = encode(pieces, data, offsets)
-                ids = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(tokens))
-                text = [decode(pieces, tokens[a:b]) if ok else None for a, b, ok in zip(cuts[:-1], cuts[1:], valid[first:last])]
-                ids = pa.compute.if_else(pa.array(valid[first:last]), ids, pa.scalar(None, ids.type))
+            for first, last, ids, text in _encoded(shared.value, batch.column("text")):
                 yield pa.RecordBatch.from_arrays([batch.column("row").slice(first, last - first), ids, pa.array(text, pa.string())], names=["row", "ids", "decoded"])
 
     return docs.selectExpr("struct(*) row", "text").mapInArrow(run, f"row {docs.schema.simpleString()}, ids array<int>, decoded string")
+
+
+def encode_checked(docs: DataFrame, model: bytes) -> DataFrame:
+    """The columns of ``docs`` without the text, its token ids, and whether they decode to it: row, ids, exact.
+
+    As ``encode_documents``, but texts are decoded and compared where they are encoded, so they
+    do not travel back. A null text has null ids and counts as exact.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(Pieces.load(model))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last, ids, text in _encoded(shared.value, batch.column("text")):
+                own = batch.column("text").slice(first, last - first)
+                exact = pa.compute.fill_null(pa.compute.equal(pa.array(text, own.type), own), True)
+                yield pa.RecordBatch.from_arrays([batch.column("row").slice(first, last - first), ids, exact], names=["row", "ids", "exact"])
+
+    rows = docs.selectExpr(f"struct({', '.join(f'`{c}`' for c in docs.columns if c != 'text')}) row", "text")
+    return rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, ids array<int>, exact boolean")
