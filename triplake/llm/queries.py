@@ -23,8 +23,8 @@ def tokenizer_model() -> bytes:
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Token ids of every document, and whether decoding them gives its text back."""
-    found = sentencepiece.encode_documents(_table(spark, root, "documents").select("doc_id", "text"), tokenizer_model())
-    return found.selectExpr("row.doc_id", "ids", "size(ids) n_tokens", "decoded <=> row.text exact")
+    found = sentencepiece.encode_checked(_table(spark, root, "documents").select("doc_id", "text"), tokenizer_model())
+    return found.selectExpr("row.doc_id", "ids", "size(ids) n_tokens", "exact")
 
 
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
@@ -52,8 +52,8 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, by a model that never saw the quarter of the labels held out."""
     held = "crc32(cast(doc_id as string)) % 4 = 2"
     docs = _table(spark, root, "documents").select("doc_id", "text", "lang")
-    model = toxicity.train_toxicity(docs, _table(spark, root, "labels").where(f"not {held}"))
-    return toxicity.score_toxicity(docs, model).selectExpr(
+    rated = toxicity.rate_toxicity(docs, _table(spark, root, "labels").where(f"not {held}"), ["doc_id", "lang"])
+    return rated.selectExpr(
         "row.doc_id", f"{held.replace('doc_id', 'row.doc_id')} held_out", "score", "cast(score >= 0.3 as int) predicted", "toxic"
     )
 

@@ -11,10 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplake.llm.hashing import LOWER, WORD_BYTES, RangeHash, text_blocks, word_spans
+from triplake.llm.storage import written
 
 #: Labelled documents that the model is fitted on at most; those of smallest hash are taken.
 SAMPLE = 8000
 
+#: Bytes of the longest text that the model is fitted on. Texts of any length are scored whole.
+LONGEST = 50_000
+
+#: Labelled texts of all languages that count along with each language's own.
+BELIEF = 100
+
 #: Embedding rows and width, filter widths in words, filters of each width.
 ROWS, WIDTH, WIDTHS, FILTERS = 1 << 16, 8, (1, 2, 3), 8
 
@@ -137,51 +144,74 @@ def _scores(model: TextClassifier, texts: pa.Array) -> np.ndarray:
     return np.concatenate([np.zeros(0), *(model.score(data, offsets) for *_, data, offsets in text_blocks(texts))])
 
 
-def calibrated_thresholds(counts: pa.Table, least: int = 20) -> dict[str, float]:
-    """The threshold of best F1 for each language with at least ``least`` texts of either label; '' is for all others.
+def calibrated_thresholds(counts: pa.Table) -> dict[str, float]:
+    """The threshold of best F1 for each language; '' is for texts without one, and for languages not seen.
 
     ``counts`` has lang, toxic, reached (how many of THRESHOLDS the score reaches) and count.
+    The texts of all languages together weigh as much as BELIEF texts of each, so a language
+    with few labels stays near the common threshold and one with many finds its own.
     """
     langs, found = np.array(counts.column("lang").to_pylist(), object), {}
     toxic, reached, n = (counts.column(c).to_numpy() for c in ("toxic", "reached", "count"))
     for lang in ["", *sorted({x for x in langs if x})]:
-        own = n * (langs == lang if lang else 1)
-        ones, zeros = (own * toxic).sum(), (own * (1 - toxic)).sum()
-        if min(ones, zeros) >= least or lang == "":
-            over = [own * (reached > k) for k in range(len(THRESHOLDS))]
-            f1 = [2 * (o * toxic).sum() / max(1, ones + o.sum()) for o in over]
-            best = np.flatnonzero(np.isclose(f1, max(f1)))
-            found[lang] = float(THRESHOLDS[best[len(best) // 2]])
+        own = n * (langs == lang) + BELIEF * n / max(1, n.sum())
+        over = [own * (reached > k) for k in range(len(THRESHOLDS))]
+        f1 = [2 * (o * toxic).sum() / max(1e-9, (own * toxic).sum() + o.sum()) for o in over]
+        best = np.flatnonzero(np.isclose(f1, max(f1)))
+        found[lang] = float(THRESHOLDS[best[len(best) // 2]])
     return found
 
 
+def _labelled(labels: DataFrame) -> DataFrame:
+    return labels.where("toxic is not null and doc_id is not null").selectExpr("doc_id", "cast(toxic as double) toxic").distinct()
+
+
+def _fit_sample(docs: DataFrame, labels: DataFrame) -> tuple[TextClassifier, DataFrame]:
+    """The classifier without thresholds, and the doc_id of the documents that it was fitted on."""
+    some = _labelled(labels).orderBy(F.xxhash64("doc_id", F.lit(5))).limit(SAMPLE)
+    rows = docs.where(f"coalesce(octet_length(text), 0) <= {LONGEST}").select("doc_id", "text")
+    table = rows.join(F.broadcast(some), "doc_id").selectExpr("doc_id", "text", "toxic", "xxhash64(doc_id) tie").toArrow().sort_by("tie")
+    table = table.filter(pa.array(np.arange(table.num_rows) % 5 != 4))
+    return fit(table.column("text"), table.column("toxic").to_numpy()), docs.sparkSession.createDataFrame(table.select(["doc_id"]))
+
+
+def _thresholds(scored: DataFrame, labels: DataFrame, fitted: DataFrame) -> dict[str, float]:
+    """Thresholds from the scores (doc_id, lang, score) of all labelled documents that did not fit the model."""
+    limits = ", ".join(f"{t!r}D" for t in THRESHOLDS.tolist())
+    known = scored.join(_labelled(labels), "doc_id").join(F.broadcast(fitted), "doc_id", "left_anti")
+    counts = known.selectExpr("lang", "toxic", f"cast(size(filter(array({limits}), t -> score >= t)) as long) reached").groupBy("lang", "toxic", "reached").count()
+    return calibrated_thresholds(counts.toArrow())
+
+
 def train_toxicity(docs: DataFrame, labels: DataFrame) -> TextClassifier:
     """Fits the classifier on a bounded sample of labelled documents, then thresholds by language on all others.
 
     ``docs`` has doc_id, text and lang, ``labels`` has doc_id and toxic (0 or 1; null rows are
     left out). Four fifths of the SAMPLE labelled documents of smallest hashes fit the
-    model. Every other labelled document is scored to calibrate the thresholds. Without
-    labels every score is low.
+    model, without texts over LONGEST bytes. Every other labelled document calibrates the
+    thresholds. Without labels every score is low.
     """
-    spark = docs.sparkSession
-    labelled = labels.where("toxic is not null and doc_id is not null").selectExpr("doc_id", "cast(toxic as double) toxic").distinct()
-    some = labelled.orderBy(F.xxhash64("doc_id", F.lit(5))).limit(SAMPLE)
-    rows = docs.select("doc_id", "text").join(F.broadcast(some), "doc_id").selectExpr("doc_id", "text", "toxic", "xxhash64(doc_id) tie")
-    table = rows.toArrow().sort_by("tie")
-    table = table.filter(pa.array(np.arange(table.num_rows) % 5 != 4))
-    model = fit(table.column("text"), table.column("toxic").to_numpy())
-    shared = spark.sparkContext.broadcast(model)
+    model, fitted = _fit_sample(docs, labels)
+    model.thresholds = _thresholds(_scored(docs, model, ["doc_id", "lang"]).selectExpr("row.*", "score"), labels, fitted)
+    return model
+
+
+def _scored(docs: DataFrame, model: TextClassifier, keep: list[str]) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            reached = np.searchsorted(THRESHOLDS, _scores(shared.value, batch.column("text")), "right")
-            yield pa.RecordBatch.from_arrays([batch.column("lang"), batch.column("toxic"), pa.array(reached)], names=["lang", "toxic", "reached"])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(_scores(shared.value, batch.column("text")))], names=["row", "score"])
 
-    fitted = spark.createDataFrame(table.select(["doc_id"]))
-    others = docs.select("doc_id", "text", "lang").join(labelled, "doc_id").join(F.broadcast(fitted), "doc_id", "left_anti")
-    counts = others.select("text", "lang", "toxic").mapInArrow(run, "lang string, toxic double, reached long").groupBy("lang", "toxic", "reached").count()
-    model.thresholds = calibrated_thresholds(counts.toArrow())
-    return model
+    rows = docs.selectExpr(f"struct({', '.join(f'`{c}`' for c in keep)}) row", "text")
+    return rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, score double")
+
+
+def _judged(scored: DataFrame, thresholds: dict[str, float]) -> DataFrame:
+    quoted = {lang.replace("\\", "\\\\").replace("'", "\\'"): t for lang, t in thresholds.items() if lang}
+    cases = "".join(f" when '{lang}' then {t}D" for lang, t in quoted.items())
+    limit = f"case row.lang{cases} else {thresholds.get('', 0.5)}D end" if cases else f"{thresholds.get('', 0.5)}D"
+    return scored.selectExpr("row", "score", f"score >= {limit} toxic")
 
 
 def score_toxicity(docs: DataFrame, model: TextClassifier) -> DataFrame:
@@ -191,14 +221,16 @@ def score_toxicity(docs: DataFrame, model: TextClassifier) -> DataFrame:
     (0 to 1) depends on the whole text only, and a null text is an empty one. ``toxic``
     compares it with the language's threshold.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return _judged(_scored(docs, model, docs.columns), model.thresholds)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(_scores(shared.value, batch.column("text")))], names=["row", "score"])
 
-    quoted = {lang.replace("\\", "\\\\").replace("'", "\\'"): t for lang, t in model.thresholds.items() if lang}
-    cases = "".join(f" when '{lang}' then {t}D" for lang, t in quoted.items())
-    limit = f"case row.lang{cases} else {model.thresholds.get('', 0.5)}D end" if cases else f"{model.thresholds.get('', 0.5)}D"
-    scored = docs.selectExpr("struct(*) row", "text").mapInArrow(run, f"row {docs.schema.simpleString()}, score double")
-    return scored.selectExpr("row", "score", f"score >= {limit} toxic")
+def rate_toxicity(docs: DataFrame, labels: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Trains on the labelled ones of ``docs`` and judges all: row, score, toxic.
+
+    Gives what ``train_toxicity`` and ``score_toxicity`` give, but scores every document only
+    once: the scores are stored, and the labels are joined to them and not to the texts. ``keep``
+    names the columns in ``row``, all if None; doc_id and lang must be among them.
+    """
+    model, fitted = _fit_sample(docs, labels)
+    scored = written(_scored(docs, model, keep or docs.columns), "toxicity")
+    return _judged(scored, _thresholds(scored.selectExpr("row.doc_id", "row.lang", "score"), labels, fitted))
