@@ -3,6 +3,7 @@
 import re
 
 import numpy as np
+import pytest
 
 from triplake.llm import near_vectors, url_rules, vector_search
 
@@ -80,3 +81,9 @@ def test_urls_equal_trying_every_rule(spark):
         expected = max(fits)[1:] if fits else (None, "block" if plain else "allow")
         assert (r.host, r.path, r.rule, r.verdict) == (host, path, *expected)
     assert url_rules.judge_urls(pages.limit(0)).count() == 0
+
+
+def test_a_rule_without_a_word_is_refused(spark):
+    pages = spark.createDataFrame([(1, "http://a_b.com/")], "page_id long, url string")
+    with pytest.raises(ValueError, match="literal word"):
+        url_rules.judge_urls(pages, [(None, "block", 0, "_", [])])

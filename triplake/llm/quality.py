@@ -37,7 +37,7 @@ _KIND[[ord(c) for c in "#$%&*|<>{}[]\\^~=+_@"]] = 2
 
 
 def measures(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The labellers' measures of each text, all 0 for a text without words."""
+    """The labellers' measures of each text, NaN where it has too few words for one."""
     starts, ends, first = word_spans(data, offsets, NOT_SPACE)
     counts, text = np.diff(first), np.repeat(np.arange(len(offsets) - 1), np.diff(first))
     hashes = RangeHash(LOWER[data]).of(starts, ends)
@@ -61,6 +61,7 @@ def measures(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         out[i, names.index("commonest")] = np.unique(own, return_counts=True)[1].max() / counts[i]
         out[i, names.index("again")] = 1 - len(np.unique(own[:-1] * np.uint64(3) + own[1:])) / (counts[i] - 1)
     out[:, names.index("long")] = np.bincount(text, ends - starts > 3, len(counts)) / np.maximum(counts, 1)
+    out[counts < 20, names.index("commonest")] = out[counts < 20, names.index("again")] = out[counts == 0] = np.nan
     return out
 
 

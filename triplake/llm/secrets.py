@@ -27,25 +27,35 @@ def _quoted(pattern: str) -> str:
     return "'" + pattern.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+#: Matches that are placed together. Growing an array copies it, so long lists grow in parts.
+PART = 128
+
+
 def _found(kind: int, pattern: str, test: str = "true", when: str = "true") -> str:
     """SQL for the matches of a pattern in ``text``, left to right, with their places in code points.
 
     Splitting at the matches gives what lies between them, so adding up lengths
-    gives each start. Texts without a match cost one scan.
+    gives each start: first of every PART matches, then of those within. Texts without a
+    match cost one scan.
     """
     quoted = _quoted(pattern)
     test = test.replace("{pattern}", quoted)
+    parts = f"""transform(array(zip_with(split(text, {quoted}, -1), regexp_extract_all(text, {quoted}, 0),
+        (gap, hit) -> named_struct('gap', length(gap), 'hit', hit))),
+        all -> transform(sequence(0, (size(all) - 1) div {PART}), i -> slice(all, i * {PART} + 1, {PART})))[0]"""
+    starts = """aggregate(parts, named_struct('at', 0L, 'starts', cast(array() as array<long>)),
+        (s, part) -> named_struct('at', aggregate(part, s.at, (n, p) -> n + p.gap + coalesce(length(p.hit), 0)), 'starts', array_append(s.starts, s.at)),
+        s -> s.starts)"""
+    placed = f"""aggregate(part, named_struct('at', start, 'spans', cast(array() as {_SPANS})),
+        (s, p) -> named_struct(
+            'at', s.at + p.gap + coalesce(length(p.hit), 0),
+            'spans', case when p.hit is not null and {test}
+                then array_append(s.spans, named_struct('start', s.at + p.gap, 'kind', {kind}, 'end', s.at + p.gap + length(p.hit)))
+                else s.spans end),
+        s -> s.spans)"""
     return f"""
-        case when {when} and text rlike {quoted} then aggregate(
-            zip_with(split(text, {quoted}, -1), regexp_extract_all(text, {quoted}, 0),
-                     (gap, hit) -> named_struct('gap', length(gap), 'hit', hit)),
-            named_struct('at', 0L, 'spans', cast(array() as {_SPANS})),
-            (s, p) -> named_struct(
-                'at', s.at + p.gap + coalesce(length(p.hit), 0),
-                'spans', case when p.hit is not null and {test}
-                    then concat(s.spans, array(named_struct('start', s.at + p.gap, 'kind', {kind}, 'end', s.at + p.gap + length(p.hit))))
-                    else s.spans end),
-            s -> s.spans)
+        case when {when} and text rlike {quoted}
+            then transform(array({parts}), parts -> flatten(zip_with(parts, {starts}, (part, start) -> {placed})))[0]
         else cast(array() as {_SPANS}) end"""
 
 

@@ -47,8 +47,11 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str | None, str, int, str, li
 
     Each rule is filed under the one of its literal words that the fewest addresses
     hold. The words of an address fetch its candidate rules by a join, and only
-    those run their patterns.
+    those run their patterns. A rule without such a word is refused with an error.
     """
+    rules = rules or default_rules()
+    if unfiled := [pattern for *_, pattern, words in rules if not words]:
+        raise ValueError(f"rules without a literal word: {unfiled}")
     spark = pages.sparkSession
     parts = pages.selectExpr("page_id", "case when instr(url, '://') > 0 then substring(url, instr(url, '://') + 3) else '' end rest").selectExpr(
         "page_id", f"translate(regexp_extract(rest, '^[^/?#]*', 0), '{_UPPER}', '{_LOWER}') host", "regexp_extract(rest, '^[^/?#]*([^?#]*)', 1) path"
@@ -58,7 +61,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str | None, str, int, str, li
         "host", "path", f"explode(array_distinct(regexp_extract_all(translate(concat(host, path), '{_UPPER}', '{_LOWER}'), '[a-z0-9]+', 0))) word"
     )
     filed = spark.createDataFrame(
-        [(i, *rule) for i, rule in enumerate(rules or default_rules())],
+        [(i, *rule) for i, rule in enumerate(rules)],
         "id int, rule string, verdict string, length int, pattern string, words array<string>",
     ).selectExpr("* except (words)", "explode(words) word")
     held = words.groupBy("word").count()
