@@ -15,8 +15,7 @@ from triplake.llm.storage import written
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Without the documents over their language's toxicity threshold."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    model = toxicity.train_toxicity(docs, labels)
-    return toxicity.score_toxicity(docs, model).where("not toxic").select("row.*")
+    return toxicity.rate_toxicity(docs, labels).where("not toxic").select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,8 +36,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and whether decoding them gives its text back."""
-    found = sentencepiece.encode_documents(docs.select("doc_id", "lang", "source", "text"), queries.tokenizer_model())
-    return found.selectExpr("row.doc_id", "row.lang", "row.source", "ids", "size(ids) n_tokens", "decoded <=> row.text exact")
+    found = sentencepiece.encode_checked(docs.select("doc_id", "lang", "source", "text"), queries.tokenizer_model())
+    return found.selectExpr("row.*", "ids", "size(ids) n_tokens", "exact")
 
 
 STAGES = [
