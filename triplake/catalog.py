@@ -13,7 +13,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from triplake.functions import periods
-from triplake.operators import breakdowns, cleaning, fleet, graph, learning, metrics, quality, reports, shifts, sketches, tips
+from triplake.operators import (
+    breakdowns, cleaning, feed, fleet, graph, learning, metrics, promotions, quality, reports, shifts, sketches, tips,
+)
 from triplake.operators import zones as zone_ops
 from triplake.plans import dashboard, incremental, jobs, publishing
 from triplake.plans import quality as quality_plan
@@ -275,6 +277,14 @@ def zone_demand_shifts(spark: SparkSession, root: str) -> DataFrame:
     return shifts.zone_demand_shifts(silver(spark, root))
 
 
+def revenue_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    return promotions.revenue_change_drivers(silver(spark, root))
+
+
+def promotion_uplift(spark: SparkSession, root: str) -> DataFrame:
+    return promotions.promotion_uplift(silver(spark, root), tables.zone_lookup(spark, root))
+
+
 # --- sketches and quality ---------------------------------------------------
 
 
@@ -303,6 +313,15 @@ def redelivery_diff(spark: SparkSession, root: str) -> DataFrame:
     return quality.redelivery_diff(tables.trip_records(spark, root), tables.file_landings(spark, root))
 
 
+def job_trace_corrections(spark: SparkSession, root: str) -> DataFrame:
+    return feed.trace_corrections(tables.trip_records(spark, root), tables.file_landings(spark, root))
+
+
+def month_profile(spark: SparkSession, root: str) -> DataFrame:
+    copies = landing_ops.current_copies(tables.file_landings(spark, root))
+    return feed.month_profile(current(spark, root), copies)
+
+
 # --- single rules and derived columns ----------------------------------------
 
 
