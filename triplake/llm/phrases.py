@@ -32,7 +32,7 @@ SIDE, TILES, SPARSE = 512, 16, 32
 FILTER_BITS = 1 << 27
 
 #: Bytes of text counted together.
-BLOCK = 1 << 23
+BLOCK = 1 << 22
 
 
 def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
