@@ -5,63 +5,47 @@ pickup to drop-off zone (self-loops included). Scores solve
 
     r(v) = (1 - d) / N + d * ( sum_u r(u) w(u, v) / out(u) + sum_{out(u) = 0} r(u) / N )
 
-by power iteration, in the style of Spark ML's iterative estimators: the trips
-are aggregated once into a cached, distributed table of normalised edges (one
-row per zone pair, bounded by the zone list squared, never by trips), and the
-model state, one score per zone, is broadcast to every task at each step. A
-step is one distributed join and grouped sum over the edges; only the new
-per-zone scores (one value per zone) come back to the driver, which adds the
-teleport and dangling mass and tests convergence.
+The jumps to any zone add the same to all scores. So the scores are, up to their sum, those of
+
+    x(v) = 1 + d * sum_u x(u) w(u, v) / out(u)
+
+which needs neither a total nor a list of dead ends in its steps. The trips are aggregated
+once into stored edges, one row per zone pair. Edges and scores stay distributed: a step is
+one join and one grouped sum, and every few steps the scores are stored, which cuts their lineage.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from triplake.functions.sql import aggregate
+from triplake.session import stored
 
-MAX_NODES = 1_000_000
+#: Steps that Spark plans together.
+TOGETHER = 8
 
 
-def zone_flow_rank(
-    silver: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-11,
-    max_iterations: int = 500,
-) -> DataFrame:
-    spark = silver.sparkSession
-    edges = aggregate(
-        silver.where("PULocationID IS NOT NULL AND DOLocationID IS NOT NULL")
-        .selectExpr("PULocationID AS src", "DOLocationID AS dst")
-        .groupBy("src", "dst"),
-        "count(1) AS w",
+def zone_flow_rank(silver: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
+    """The share of each zone in an endless walk along trips: zone, score.
+
+    Each step shrinks the error by ``damping``, so ``tolerance`` says how many are made. Trips
+    without one of their zones are left out.
+    """
+    counted = aggregate(
+        silver.where("PULocationID IS NOT NULL AND DOLocationID IS NOT NULL").groupBy("PULocationID", "DOLocationID"), "count(1) AS w"
+    )
+    edges = stored(
+        counted.selectExpr("PULocationID AS zone", "DOLocationID AS next", f"{float(damping)}D * w / sum(w) OVER (PARTITION BY PULocationID) AS share"), "flow-edges"
     )
-    trans = spark.sql(
-        "SELECT src, dst, w / sum(w) OVER (PARTITION BY src) AS p FROM {edges}", edges=edges
-    ).cache()
-    sources = [r["src"] for r in trans.select("src").distinct().limit(MAX_NODES + 1).collect()]
-    targets = [r["dst"] for r in trans.select("dst").distinct().limit(MAX_NODES + 1).collect()]
-    nodes = sorted(set(sources) | set(targets))
-    if len(nodes) > MAX_NODES:
-        raise ValueError(f"more than {MAX_NODES} zones in the flow graph")
-    n = len(nodes)
-    if n == 0:
-        trans.unpersist()
-        return spark.createDataFrame([], "zone bigint, score double")
-    has_out = set(sources)
-    dangling = [v for v in nodes if v not in has_out]
-    ranks = {v: 1.0 / n for v in nodes}
-    teleport = (1.0 - damping) / n
-    for _ in range(max_iterations):
-        state = spark.createDataFrame(list(ranks.items()), "src bigint, r double")
-        contrib = trans.join(F.broadcast(state), "src").groupBy("dst").agg(F.expr("sum(r * p) AS c"))
-        c = {row["dst"]: row["c"] for row in contrib.collect()}
-        spread = damping * sum(ranks[v] for v in dangling) / n
-        new = {v: teleport + damping * c.get(v, 0.0) + spread for v in nodes}
-        change = sum(abs(new[v] - ranks[v]) for v in nodes)
-        ranks = new
-        if change < tolerance:
-            break
-    trans.unpersist()
-    return spark.createDataFrame(sorted(ranks.items()), "zone bigint, score double")
+    ones = stored(edges.selectExpr("explode(array(zone, next)) AS zone").distinct().selectExpr("zone", "1D AS x"), "flow-zones")
+    scores = ones
+    for step in range(1, math.ceil(math.log(tolerance) / math.log(damping)) + 1):
+        moved = edges.join(scores, "zone").selectExpr("next AS zone", "share * x AS x")
+        scores = aggregate(moved.union(ones).groupBy("zone"), "sum(x) AS x")
+        if step % TOGETHER == 0:
+            scores = stored(scores, "flow-scores")
+    scores = stored(scores, "flow-scores")
+    total = aggregate(scores, "sum(x)").first()[0]
+    return scores.selectExpr("zone", f"x / {total!r}D AS score") if total else scores.selectExpr("zone", "x AS score")
