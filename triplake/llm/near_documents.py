@@ -234,7 +234,8 @@ def distinct_documents(docs: DataFrame, percent: int = 80, words: int = 5) -> Da
     """
     groups = near_duplicates(docs, percent, words).where("kept").groupBy("doc_id").agg(F.count("*").alias("n"))
     groups = written(groups.selectExpr("struct(doc_id, n) own"), "kept")
-    rows = docs.selectExpr("struct(*) row").join(groups, F.expr("row.doc_id <=> own.doc_id"))
+    # The list of kept documents grows with the corpus, so it is merged and never broadcast.
+    rows = docs.selectExpr("struct(*) row").join(groups.hint("merge"), F.expr("row.doc_id <=> own.doc_id"))
     once = rows.where("own.n = 1 or row.doc_id is null").select("row.*")
     several = rows.where("own.n > 1 and row.doc_id is not null").groupBy("row.doc_id").agg(F.expr("min_by(row, xxhash64(row.text)) row"))
     return once.unionByName(several.select("row.*"))
