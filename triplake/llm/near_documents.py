@@ -164,6 +164,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5) -> DataF
     members = nodes.select("node", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.expr("min(node) low"), F.expr("max(node) high"), F.expr("min_by(node, xxhash64(node)) any"))
     buckets = written(members.join(shared.where("low < high"), "band"), "buckets")
+    # Only nodes that share a bucket are ever compared. Their texts are fetched once; both lists grow with the corpus.
+    holders = buckets.select("node").distinct().join(nodes.select("node", F.col("doc_id").alias("own")), "node")
+    shared_texts = written(text.join(holders.hint("merge"), F.expr("doc_id <=> own")).select("node", "text"), "shared-texts")
 
     def linked(pairs: DataFrame) -> DataFrame:
         sketch = nodes.select("node", "registers", "n")
@@ -178,7 +181,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, words: int = 5) -> DataF
         )
 
     def texts_of(some: DataFrame) -> DataFrame:
-        return some.join(nodes.select("node", "doc_id"), "node").join(text.withColumnRenamed("doc_id", "id"), F.expr("doc_id <=> id")).select("node", "text")
+        return some.join(shared_texts, "node")
 
     def shingles_of(some: DataFrame) -> DataFrame:
         return texts_of(some.select("node").distinct()).mapInArrow(_shingles(words), "node long, shingles array<long>").selectExpr("node", "explode(shingles) shingle")
@@ -235,7 +238,9 @@ def distinct_documents(docs: DataFrame, percent: int = 80, words: int = 5) -> Da
     groups = near_duplicates(docs, percent, words).where("kept").groupBy("doc_id").agg(F.count("*").alias("n"))
     groups = written(groups.selectExpr("struct(doc_id, n) own"), "kept")
     # The list of kept documents grows with the corpus, so it is merged and never broadcast.
-    rows = docs.selectExpr("struct(*) row").join(groups.hint("merge"), F.expr("row.doc_id <=> own.doc_id"))
-    once = rows.where("own.n = 1 or row.doc_id is null").select("row.*")
-    several = rows.where("own.n > 1 and row.doc_id is not null").groupBy("row.doc_id").agg(F.expr("min_by(row, xxhash64(row.text)) row"))
-    return once.unionByName(several.select("row.*"))
+    # Rows that repeat a doc_id lie together after that, so choosing one moves no text again.
+    rows = docs.selectExpr("struct(*) row", "cast(doc_id as long) id")
+    known = rows.where("id is not null").join(groups.selectExpr("own.doc_id id").where("id is not null").hint("merge"), "id")
+    once = known.selectExpr("row", "row_number() over (partition by id order by xxhash64(row.text)) place").where("place = 1")
+    unnamed = rows.where("id is null").join(groups.where("own.doc_id is null"), F.expr("id <=> own.doc_id"), "left_semi")
+    return once.select("row.*").unionByName(unnamed.select("row.*"))
