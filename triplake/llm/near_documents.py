@@ -235,12 +235,11 @@ def distinct_documents(docs: DataFrame, percent: int = 80, words: int = 5) -> Da
     All columns are kept. Documents without words stay. Of rows that repeat a doc_id
     one stays; rows without a doc_id all stay unless they are linked to another document.
     """
-    groups = near_duplicates(docs, percent, words).where("kept").groupBy("doc_id").agg(F.count("*").alias("n"))
-    groups = written(groups.selectExpr("struct(doc_id, n) own"), "kept")
+    kept = written(near_duplicates(docs, percent, words).where("kept").selectExpr("doc_id id").distinct(), "kept")
     # The list of kept documents grows with the corpus, so it is merged and never broadcast.
     # Rows that repeat a doc_id lie together after that, so choosing one moves no text again.
     rows = docs.selectExpr("struct(*) row", "cast(doc_id as long) id")
-    known = rows.where("id is not null").join(groups.selectExpr("own.doc_id id").where("id is not null").hint("merge"), "id")
+    known = rows.where("id is not null").join(kept.where("id is not null").hint("merge"), "id")
     once = known.selectExpr("row", "row_number() over (partition by id order by xxhash64(row.text)) place").where("place = 1")
-    unnamed = rows.where("id is null").join(groups.where("own.doc_id is null"), F.expr("id <=> own.doc_id"), "left_semi")
+    unnamed = rows.where("id is null").join(kept.where("id is null").selectExpr("id none"), F.expr("id <=> none"), "left_semi")
     return once.select("row.*").unionByName(unnamed.select("row.*"))
