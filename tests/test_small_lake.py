@@ -67,6 +67,16 @@ def test_each_rule_drops_its_rows(spark, root):
     assert ids(catalog.clean_trips(spark, root)) == [1, 6, 9, 10]
 
 
+def test_rejected_rows_are_kept_with_their_reasons(spark, root):
+    times, duration = ["pickup_null", "dropoff_null"], "duration_not_positive"
+    found = sorted((r.source_month, r.reasons) for r in catalog.job_quality_checks(spark, root).collect())
+    reasons = [[*times, duration], [times[1], duration], ["distance_invalid"], ["distance_invalid"], ["fare_invalid"], [duration]]
+    assert found == sorted(("2023-01", r) for r in reasons)
+    counts = {(r.source_month, r.rule): r.failed_rows for r in catalog.quality_rule_counts(spark, root).collect()}
+    january = {"pickup_null": 1, "dropoff_null": 2, "distance_invalid": 2, "fare_invalid": 1, duration: 3}
+    assert counts == {(m, rule): n if m == "2023-01" else 0 for m in ("2023-01", "2023-02") for rule, n in january.items()}
+
+
 def test_calendar_columns(spark, root):
     found = {r.VendorID: tuple(r)[-5:] for r in catalog.pickup_calendar(spark, root).where("VendorID in (1, 10)").collect()}
     assert found == {1: (dt.date(2023, 1, 2), 2023, 1, 2, 8), 10: (dt.date(2023, 2, 28), 2023, 2, 28, 23)}

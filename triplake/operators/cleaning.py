@@ -106,11 +106,6 @@ def reject_counts(rows: DataFrame, by: str = "source_month") -> DataFrame:
     )
 
 
-def rule_counts(rows: DataFrame) -> DataFrame:
-    """Per month: rows that fail each rule, in a column named for it."""
-    return aggregate(rows.groupBy("source_month"), *[f"count_if({RULE_FAILURES[r]}) AS {r}" for r in RULES])
-
-
 def _secs_sql(ts: str) -> str:
     return f"((epoch_us({ts}) - ((epoch_us({ts}) % 1000000 + 1000000) % 1000000)) // 1000000)"
 

@@ -2,15 +2,15 @@
 
 Rejected rows go to a quarantine table with the list of rules they fail, rule
 failure counts are written per month, and clean rows continue to silver
-unchanged. All three outputs come from the same current rows; the quarantine
-and the counts are each one pass with no shuffle beyond the per-month
-aggregate.
+unchanged. The counts are taken from the stored quarantine, which names every
+failed rule, so the trips are read only for the quarantine and for silver.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from triplake.functions.sql import aggregate
 from triplake.operators import cleaning, quality
 from triplake.sources import lake as lake_io
 
@@ -18,11 +18,13 @@ from triplake.sources import lake as lake_io
 def run_checks(spark: SparkSession, current: DataFrame, copies: DataFrame, lake: str) -> DataFrame:
     """Write quarantine, per-month rule counts and silver; return the quarantine."""
     lake_io.write_folder(cleaning.quarantine(current), f"{lake}/quarantine")
-    counts = quality.for_every_month(cleaning.rule_counts(current), copies)
+    rejected = spark.read.parquet(f"{lake}/quarantine")
+    failed = aggregate(rejected.groupBy("source_month"), *[f"count_if(array_contains(reasons, '{r}')) AS {r}" for r in cleaning.RULES])
     rules = ", ".join(f"'{r}', {r}" for r in cleaning.RULES)
     lake_io.write_folder(
-        counts.selectExpr("source_month", f"stack({len(cleaning.RULES)}, {rules}) AS (rule, failed_rows)"), f"{lake}/quality"
+        quality.for_every_month(failed, copies).selectExpr("source_month", f"stack({len(cleaning.RULES)}, {rules}) AS (rule, failed_rows)"),
+        f"{lake}/quality",
     )
     clean = cleaning.refine(current)
     clean.write.mode("overwrite").partitionBy("source_month").parquet(f"{lake}/silver")
-    return spark.read.parquet(f"{lake}/quarantine")
+    return rejected
