@@ -59,8 +59,17 @@ def _found(kind: int, pattern: str, test: str = "true", when: str = "true") -> s
         else cast(array() as {_SPANS}) end"""
 
 
-def _near(a: str, b: str, reach: int) -> str:
-    return f"{a}.start < {b}.end + {reach} and {b}.start < {a}.end + {reach}"
+def _near(spans: str, others: str, reach: int) -> str:
+    """SQL for those ``spans`` that lie within ``reach`` characters of any of the ``others``.
+
+    The others are put in order and cut into parts of PART, so that a span is compared
+    with the few parts that it can reach and not with every other span of a long text.
+    """
+    parts = f"""transform(array(array_sort({others})), all -> transform(sequence(0, greatest(0, size(all) - 1) div {PART}), i -> slice(all, i * {PART} + 1, {PART})))[0]"""
+    bounded = f"transform({parts}, part -> named_struct('start', part[0].start, 'end', array_max(transform(part, o -> o.end)), 'part', part))"
+    close = f"{{0}}.start < s.end + {reach} and s.start < {{0}}.end + {reach}"
+    return f"""case when size({spans}) = 0 or size({others}) = 0 then cast(array() as {_SPANS}) else transform(array({bounded}), parts ->
+        filter({spans}, s -> exists(parts, p -> {close.format('p')} and exists(p.part, o -> {close.format('o')}))))[0] end"""
 
 
 def find_secrets(docs: DataFrame, reach: int = 400) -> DataFrame:
@@ -78,13 +87,12 @@ def find_secrets(docs: DataFrame, reach: int = 400) -> DataFrame:
     docs = docs.selectExpr(*kept, "coalesce(text, '') text")
     docs = docs.selectExpr("*", *plain, f"{_found(3, IDENTIFIER)} identifier")
     docs = docs.selectExpr("*", f"{_found(4, BARE_KEY, when='size(access) + size(identifier) > 0')} bare")
-    docs = docs.selectExpr("* except (bare)", f"filter(bare, b -> exists(concat(access, identifier), i -> {_near('i', 'b', reach)})) bare")
+    docs = docs.selectExpr("* except (bare)", f"{_near('bare', 'concat(access, identifier)', reach)} bare")
     docs = docs.selectExpr("*", f"{_found(5, ENDPOINT, when='size(bare) > 0')} endpoint")
     return docs.selectExpr(
         "* except (identifier, bare, endpoint)",
         f"""case when size(bare) = 0 then bare else concat(
-            filter(identifier, i -> exists(bare, b -> {_near('i', 'b', reach)})), bare,
-            filter(endpoint, e -> exists(bare, b -> {_near('e', 'b', reach)}))) end linked""",
+            {_near('identifier', 'bare', reach)}, bare, {_near('endpoint', 'bare', reach)}) end linked""",
     )
 
 
