@@ -112,11 +112,19 @@ def mask_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     found = find_secrets(docs.selectExpr("struct(*) kept", "text")).selectExpr(
         "kept", "text", "array_sort(concat(assign, access, hex, linked)) spans"
     )
+    # Cutting a string walks it from its start, so a stretch is cut out for every PART spans and these are cut from it.
+    none = "cast(array() as array<string>)"
+    stretch = "substring(text, cast(s.at + 1 as int), cast(array_max(transform(part, p -> p.end)) - s.at as int))"
+    replaced = f"""aggregate(part, named_struct('at', s.at, 'parts', {none}),
+        (t, p) -> named_struct('at', greatest(t.at, p.end), 'parts', case when p.start >= t.at
+            then concat(t.parts, array(substring(stretch, cast(t.at - s.at + 1 as int), cast(p.start - t.at as int)), {_quoted(mark)}))
+            else t.parts end),
+        t -> named_struct('at', t.at, 'parts', array_append(s.parts, array_join(t.parts, ''))))"""
     masked = f"""
-        case when size(spans) = 0 then kept.text else aggregate(spans, named_struct('at', 0L, 'parts', cast(array() as array<string>)),
-            (s, p) -> named_struct('at', greatest(s.at, p.end), 'parts', case when p.start >= s.at
-                then concat(s.parts, array(substring(text, cast(s.at + 1 as int), cast(p.start - s.at as int)), {_quoted(mark)}))
-                else s.parts end),
+        case when size(spans) = 0 then kept.text else aggregate(
+            transform(sequence(0, greatest(0, size(spans) - 1) div {PART}), i -> slice(spans, i * {PART} + 1, {PART})),
+            named_struct('at', 0L, 'parts', {none}),
+            (s, part) -> transform(array({stretch}), stretch -> {replaced})[0],
             s -> concat(array_join(s.parts, ''), substring(text, cast(s.at + 1 as int)))) end"""
     columns = [f"{masked} text" if c == "text" else f"kept.`{c}`" for c in docs.columns]
     return found.selectExpr(*columns)
