@@ -35,10 +35,11 @@ def plain(rows, least, covered, top):
 
 def test_phrases_equal_plain_counting(spark):
     rng = random.Random(4)
-    vocabulary = ["New", "york", "city", "of", "the", "é", "漢", "w.x", "a", "b"] + [f"w{i}" for i in range(30)]
+    # Some words are names of other languages.
+    vocabulary = ["New", "york", "city", "of", "the", "é", "漢", "w.x", "a", "b", "en", "fr", "und"] + [f"w{i}" for i in range(30)]
     rows = []
     for i in range(300):
-        text = " ".join(rng.choices(vocabulary, weights=[9] * 10 + [1] * 30, k=rng.randrange(0, 80)))
+        text = " ".join(rng.choices(vocabulary, weights=[9] * 13 + [1] * 30, k=rng.randrange(0, 80)))
         for phrase in ("kick the bucket now", "new  york\tcity", "ha ha ha ha ha"):
             text = text.replace(f" w{rng.randrange(9)} ", f" {phrase}{rng.choice([' ', ', ', chr(10)])}")
         rows.append((i, text, rng.choice(["en", "fr", None]), "x", "x"))

@@ -45,7 +45,8 @@ def _word_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         langs = batch.column("lang").dictionary_encode()
         names = [name.encode() for name in langs.dictionary.to_pylist()]
-        salts = np.concatenate([RangeHash(np.frombuffer(name, np.uint8)).of(np.array([0]), np.array([len(name)])) for name in names] or [np.zeros(0, np.uint64)])
+        # Mixed, so that a word which is another language's name gets an id of its own there.
+        salts = mix(np.concatenate([RangeHash(np.frombuffer(name, np.uint8)).of(np.array([0]), np.array([len(name)])) for name in names] or [np.zeros(0, np.uint64)]))
         lang_of = langs.indices.to_numpy()
         for first, last, data, offsets in text_blocks(batch.column("text"), BLOCK):
             data = LOWER[data]
