@@ -17,6 +17,7 @@ from triplake.operators import cleaning
 from triplake.schema import RAW_COLUMNS
 from triplake.streaming.sources import landed_trips
 
+PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -28,7 +29,6 @@ def distinct_clean_rows(stream: DataFrame) -> DataFrame:
 def start(
     spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     writer = (
         distinct_clean_rows(landed_trips(spark, landing_dir))
         .writeStream.format("parquet")
@@ -37,4 +37,10 @@ def start(
         .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    # A query keeps the settings it starts with, so the session gets its own back at once.
+    before = spark.conf.get(PROVIDER, None)
+    spark.conf.set(PROVIDER, ROCKSDB_PROVIDER)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.unset(PROVIDER) if before is None else spark.conf.set(PROVIDER, before)
