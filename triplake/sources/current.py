@@ -9,9 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from triplake.session import fresh_folder
+from triplake.session import fresh_folder, settings
 from triplake.sources.landings import current_copies
 
+# Files that a task writes side by side; rows of further copies are sorted.
+OPEN_FILES = 64
+
 
 def current_rows(trips: DataFrame, landings: DataFrame, tag_month: bool = True) -> DataFrame:
     """Rows of each month's current copy, optionally tagged with ``source_month``."""
@@ -20,6 +23,16 @@ def current_rows(trips: DataFrame, landings: DataFrame, tag_month: bool = True)
     return rows.select(*trips.columns, *(["source_month"] if tag_month else []))
 
 
+def write_copies(rows: DataFrame, folder: str, by: str = "file_id") -> None:
+    """Adds ``rows`` to ``folder``, with a subfolder for each value of ``by``, one for each copy.
+
+    A task keeps the files of its copies open side by side. It would otherwise sort all its
+    rows by copy in memory first.
+    """
+    with settings(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES)}):
+        rows.write.mode("append").partitionBy(by).parquet(folder)
+
+
 def staged_copies(trips: DataFrame, copies: DataFrame) -> DataFrame:
     """The rows of ``copies`` (file_id), stored by file_id in the shared work folder.
 
