@@ -1,9 +1,12 @@
 import datetime as dt
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
+from made_up import trips
 from triplake.functions import periods
 from triplake.functions.times import duration_minutes
+from triplake.operators import cleaning
 
 
 def test_requested_months_follow_lag_and_override(spark):
@@ -44,3 +47,17 @@ def test_duration_uses_the_wall_clock(spark, zone):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert got == [80.0, 0.02]
+
+
+def test_durations_are_rounded_exactly_without_decimals_for_each_row(spark):
+    df = spark.sql("SELECT id - 4000 AS s, timestamp_ntz'1970-01-01 00:30:00.7' AS p FROM range(8001)").selectExpr(
+        "s", f"{duration_minutes('p', 'p + make_dt_interval(0, 0, 0, s)')} AS m"
+    )
+    assert "round(" not in df._jdf.queryExecution().optimizedPlan().toString()
+    assert all(r.m == float((Decimal(r.s) / 60).quantize(Decimal("0.01"), ROUND_HALF_UP)) for r in df.collect())
+
+
+def test_trips_are_refined_with_one_duration_each(spark):
+    clean = cleaning.refine(trips(spark, [{}, {"dropoff": "2023-01-02T08:00:00.9"}, {"dropoff": "2023-01-02T08:00:01"}]))
+    assert clean._jdf.queryExecution().optimizedPlan().toString().lower().count("floor(") == 1
+    assert sorted(r.trip_duration_min for r in clean.collect()) == [0.02, 10.0]

@@ -15,15 +15,14 @@ from triplake.schema import DROPOFF, PICKUP
 def whole_seconds(ts: str) -> str:
     """Wall-clock seconds since 1970 of the time cut to the whole second (a floor).
 
-    Built from the calendar fields of the ``timestamp_ntz`` value, which never
-    consult the session time zone. (``timestampdiff`` and ``unix_micros`` would
-    first convert to a zoned timestamp, and ``unix_timestamp`` truncates toward
-    zero before 1970.)
+    ``unix_timestamp`` takes the fields of a ``timestamp_ntz`` as they are, whatever the
+    session time zone, but truncates toward zero. Before 1970 that is one second too late
+    for a time with a fraction. (``timestampdiff`` and ``unix_micros`` would first convert
+    to a zoned timestamp.)
     """
-    return (
-        f"(CAST(datediff(to_date({ts}), DATE'1970-01-01') AS BIGINT) * 86400"
-        f" + hour({ts}) * 3600 + minute({ts}) * 60 + second({ts}))"
-    )
+    ts = f"CAST({ts} AS TIMESTAMP_NTZ)"
+    cut_up = f"{ts} < TIMESTAMP_NTZ'1970-01-01' AND second({ts}) <> pmod(unix_timestamp({ts}), 60)"
+    return f"(unix_timestamp({ts}) - CAST({cut_up} AS INT))"
 
 
 def event_time(ts: str) -> str:
@@ -46,9 +45,15 @@ def wall_clock(epoch_seconds: str) -> str:
 def duration_minutes(pickup: str = PICKUP, dropoff: str = DROPOFF) -> str:
     """Minutes between two times, each cut to whole seconds first, to 2 decimals.
 
-    From 00.9 s to 01.1 s is one second (0.02 min); within one second is 0.
+    From 00.9 s to 01.1 s is one second (0.02 min); within one second is 0. Whole seconds
+    are never halfway between two hundredths of a minute, so the nearest one is the result.
     """
-    return f"round(CAST({whole_seconds(dropoff)} - {whole_seconds(pickup)} AS DOUBLE) / 60.0, 2)"
+    return f"(floor(({whole_seconds(dropoff)} - {whole_seconds(pickup)}) / 0.6D + 0.5D) / 100D)"
+
+
+def is_later(dropoff: str = DROPOFF, pickup: str = PICKUP) -> str:
+    """True when the duration is positive: one second is 0.02 minutes already."""
+    return f"{whole_seconds(dropoff)} > {whole_seconds(pickup)}"
 
 
 def pickup_calendar(ts: str = PICKUP) -> dict[str, str]:

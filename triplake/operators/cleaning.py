@@ -6,7 +6,7 @@ are kept; a null in either drops the row; NaN passes (Spark orders NaN above
 every number). ``total_amount`` is never checked, so refunds lower revenue.
 
 The four rules on stored columns are pushed into the Parquet scan; the duration
-rule runs on the derived column in the same whole-stage-codegen span.
+rule compares whole seconds in the same whole-stage-codegen span.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from triplake.functions.sql import aggregate
-from triplake.functions.times import duration_minutes, pickup_calendar
+from triplake.functions.times import duration_minutes, is_later, pickup_calendar
 from triplake.schema import DROPOFF, PICKUP, TRIP_COLUMNS, TRIP_FIELDS, require_columns
 from triplake.sources.current import CURRENT_ROWS_SQL
 
@@ -29,7 +29,7 @@ STORED_RULES = (
 )
 
 # True (never null) when a row passes every rule.
-IS_CLEAN = f"coalesce({STORED_RULES} AND {DURATION} > 0, FALSE)"
+IS_CLEAN = f"coalesce({STORED_RULES} AND {is_later()}, FALSE)"
 
 # Per rule, a never-null condition that is true when the rule rejects the row.
 RULE_FAILURES = {
@@ -37,7 +37,7 @@ RULE_FAILURES = {
     "dropoff_null": f"{DROPOFF} IS NULL",
     "distance_invalid": "NOT coalesce(trip_distance >= 0, FALSE)",
     "fare_invalid": "NOT coalesce(fare_amount >= 0, FALSE)",
-    "duration_not_positive": f"NOT coalesce({DURATION} > 0, FALSE)",
+    "duration_not_positive": f"NOT coalesce({is_later()}, FALSE)",
 }
 
 
@@ -66,13 +66,13 @@ def refine(rows: DataFrame, carry: tuple[str, ...] = ("source_month",)) -> DataF
 
     ``carry`` lists extra input columns kept after the silver columns (the
     month of the copy, and the file id for streamed silver). Built as one
-    filter, one projection and one filter, which Catalyst fuses into a single
-    codegen stage over the scan; the stored-column rules reach the Parquet
-    reader as pushed filters.
+    filter and one projection, which Catalyst fuses into a single codegen stage
+    over the scan; the stored-column rules reach the Parquet reader as pushed
+    filters, and durations are computed for clean rows only.
     """
     require_columns(rows, TRIP_COLUMNS)
     keep = [c for c in carry if c in rows.columns]
-    return rows.where(STORED_RULES).selectExpr(*silver_exprs(keep)).where("trip_duration_min > 0")
+    return rows.where(f"{STORED_RULES} AND {is_later()}").selectExpr(*silver_exprs(keep))
 
 
 def reasons() -> str:
