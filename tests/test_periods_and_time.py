@@ -7,6 +7,7 @@ from made_up import trips
 from triplake.functions import periods
 from triplake.functions.times import duration_minutes
 from triplake.operators import cleaning
+from triplake.streaming import windows
 
 
 def test_requested_months_follow_lag_and_override(spark):
@@ -61,3 +62,9 @@ def test_trips_are_refined_with_one_duration_each(spark):
     clean = cleaning.refine(trips(spark, [{}, {"dropoff": "2023-01-02T08:00:00.9"}, {"dropoff": "2023-01-02T08:00:01"}]))
     assert clean._jdf.queryExecution().optimizedPlan().toString().lower().count("floor(") == 1
     assert sorted(r.trip_duration_min for r in clean.collect()) == [0.02, 10.0]
+
+
+def test_stray_pickups_are_found_without_a_date_pattern(spark):
+    days = spark.sql("SELECT explode(array(DATE'2024-02-29', DATE'2024-03-01')) AS pickup_date, concat('2024-', '02') AS source_month, rand() AS r")
+    stray = days.where(windows.IS_STRAY)
+    assert [r.pickup_date.day for r in stray.collect()] == [1] and "yyyy" not in windows.IS_STRAY

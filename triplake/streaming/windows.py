@@ -25,7 +25,7 @@ from triplake.sources.landings import current_copies
 
 WINDOW = "1 hour"
 LATENESS = "2 hours"
-IS_STRAY = "pickup_date > last_day(to_date(source_month, 'yyyy-MM'))"
+IS_STRAY = "pickup_date > last_day(CAST(concat(source_month, '-01') AS DATE))"
 
 
 def hourly_windows(stream: DataFrame) -> DataFrame:
