@@ -2,7 +2,8 @@
 
 Each micro-batch is folded into exact partial state per (file_id, pickup_date)
 and written under ``state/days/batch_id=N`` with an overwrite, so replaying a batch
-after a restart rewrites the same folder instead of counting it twice. Reading
+after a restart rewrites the same folder instead of counting it twice. Rows that
+are not clean are folded without a date: they tell that their copy has landed. Reading
 the metrics merges the state of each month's current copy only: a re-delivered
 month supersedes its earlier copy as soon as the newer copy's rows arrive.
 The state grows with copies x dates, not with trips.
@@ -18,11 +19,18 @@ from triplake.sources.landings import current_copies
 from triplake.streaming.sources import landed_trips
 
 
+def _measures(trips: DataFrame) -> DataFrame:
+    """Copy, pickup date and measures of each row; the date is null where the trip is not clean.
+
+    A micro-batch gets all columns that its stream has, so the stream keeps only these.
+    """
+    silver = trips.selectExpr(f"{cleaning.IS_CLEAN} AS is_clean", *cleaning.silver_exprs(("file_id",)))
+    return silver.selectExpr("file_id", "CASE WHEN is_clean THEN pickup_date END AS pickup_date", *metrics.PARTIAL_COLUMNS.values())
+
+
 def _fold_batch(state_dir: str):
     def fold(batch: DataFrame, batch_id: int) -> None:
-        batch.select("file_id").distinct().write.mode("overwrite").parquet(f"{state_dir}/copies/batch_id={int(batch_id)}")
-        silver = cleaning.refine(batch, carry=("file_id",))
-        partial = metrics.daily_partials(silver, keys=("file_id", "pickup_date"))
+        partial = metrics.daily_partials(batch, keys=("file_id", "pickup_date"))
         partial.write.mode("overwrite").parquet(f"{state_dir}/days/batch_id={int(batch_id)}")
 
     return fold
@@ -32,7 +40,7 @@ def start(
     spark: SparkSession, landing_dir: str, state_dir: str, checkpoint_dir: str, available_now: bool = True
 ) -> StreamingQuery:
     writer = (
-        landed_trips(spark, landing_dir)
+        _measures(landed_trips(spark, landing_dir))
         .writeStream.foreachBatch(_fold_batch(state_dir))
         .option("checkpointLocation", checkpoint_dir)
     )
@@ -42,7 +50,6 @@ def start(
 
 def current_metrics(spark: SparkSession, state_dir: str, landings: DataFrame) -> DataFrame:
     """Daily metrics from the partial state of each month's latest passing copy among those streamed so far."""
-    seen = spark.read.parquet(f"{state_dir}/copies").select("file_id").distinct()
-    copies = current_copies(landings.join(seen, "file_id", "left_semi"))
-    state = spark.read.parquet(f"{state_dir}/days").join(copies, "file_id", "left_semi")
-    return metrics.merge_partials(state.drop("batch_id"))
+    state = spark.read.parquet(f"{state_dir}/days")
+    copies = current_copies(landings.join(state, "file_id", "left_semi"))
+    return metrics.merge_partials(state.where("pickup_date IS NOT NULL").join(copies, "file_id", "left_semi").drop("batch_id"))
